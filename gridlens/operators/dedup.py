@@ -31,6 +31,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], version: str,
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              values: Sequence[str]) -> DataFrame:
     """One row per key: the whole row that is smallest by ``order``."""
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    out = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("_first"))
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])

@@ -87,3 +87,26 @@ def upsert_latest(incoming: DataFrame, path: str, keys: list[str], version: str,
     writer.parquet(target)
     spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(current)
     return spark.read.parquet(target)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The committed version of a versioned table, or None before the first commit."""
+    pointer = os.path.join(path, "_current")
+    if not _exists(spark, pointer):
+        return None
+    return spark.read.parquet(spark.read.text(pointer).first()[0])
+
+
+def commit_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and point readers at it.
+
+    The previous version stays readable until the pointer moves, so readers
+    never see a half-written table and a failed write changes nothing.
+    """
+    spark = df.sparkSession
+    stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSSSSS")).first()[0]
+    target = os.path.join(path, f"v{stamp}")
+    df.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, "_current"))
+    return spark.read.parquet(target)
