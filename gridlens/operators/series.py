@@ -88,15 +88,14 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
     out = df.withColumn(pos, F.row_number().over(_w(keys, ts)))
     fwd = _w(keys, ts).rowsBetween(Window.unboundedPreceding, 0)
     bwd = _w(keys, ts, descending=True).rowsBetween(Window.unboundedPreceding, 0)
+    # All ascending frames in one projection and all descending ones in another: two sorts in total.
+    asc, desc = {}, {}
     for c in cols:
-        out = out.withColumns({
-            f"_pv_{c}": F.last(c, ignorenulls=True).over(fwd),
-            f"_pp_{c}": F.last(F.when(F.col(c).isNotNull(), F.col(pos)), ignorenulls=True).over(fwd),
-        })
-        out = out.withColumns({
-            f"_nv_{c}": F.last(c, ignorenulls=True).over(bwd),
-            f"_np_{c}": F.last(F.when(F.col(c).isNotNull(), F.col(pos)), ignorenulls=True).over(bwd),
-        })
+        asc[f"_pv_{c}"] = F.last(c, ignorenulls=True).over(fwd)
+        asc[f"_pp_{c}"] = F.last(F.when(F.col(c).isNotNull(), F.col(pos)), ignorenulls=True).over(fwd)
+        desc[f"_nv_{c}"] = F.last(c, ignorenulls=True).over(bwd)
+        desc[f"_np_{c}"] = F.last(F.when(F.col(c).isNotNull(), F.col(pos)), ignorenulls=True).over(bwd)
+    out = out.withColumns(asc).withColumns(desc)
     fills = {}
     for c in cols:
         pv, pp, nv, np_ = (F.col(f"_pv_{c}"), F.col(f"_pp_{c}"), F.col(f"_nv_{c}"), F.col(f"_np_{c}"))
