@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from gridlens.functions.geodesy import add_wgs84
+from gridlens.functions.geodesy import add_osgb36, add_wgs84
 from gridlens.plans import sites as S
 from gridlens.plans import weather as W
 
@@ -26,6 +26,14 @@ def test_matches_sql(spark, root, query, sql):
     compare_with_sql(spark, root, query, sql)
 
 
+def test_inverse_projection_worked_example(spark):
+    # Ordnance Survey worked example: 52 39 27.2531 N, 1 43 4.5177 E on OSGB36.
+    df = spark.createDataFrame([(651409.903, 313177.270)], "e double, n double")
+    r = add_osgb36(df, "e", "n").collect()[0]
+    assert abs(r.osgb36_latitude - (52 + 39 / 60 + 27.2531 / 3600)) < 1e-8
+    assert abs(r.osgb36_longitude - (1 + 43 / 60 + 4.5177 / 3600)) < 1e-8
+
+
 def test_national_grid_to_wgs84(spark):
     # Ordnance Survey worked example point (Caister water tower).
     df = spark.createDataFrame([(651409.903, 313177.270)], "e double, n double")
