@@ -25,6 +25,9 @@ def build_session(master: str = "local[8]", app: str = "gridlens",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Window and Python stages are compute-heavy for their bytes; a small floor keeps
+        # their parallelism on small inputs. Large inputs are sized by the advisory size.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

@@ -29,12 +29,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` (Parquet) and return the stored table."""
+    """Overwrite the table at ``path`` with ``df`` (Parquet) and return the stored table.
+
+    The stored table keeps the column order of ``df`` (partition columns included).
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def append_new_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
