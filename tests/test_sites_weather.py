@@ -93,6 +93,27 @@ def test_zone_weather_weighting(spark):
     assert math.isclose(r.wind_direction, (math.degrees(math.atan2(s, c)) + 360) % 360, rel_tol=1e-9)
 
 
+
+def test_zone_weather_strict_solar(spark):
+    # Two kept solar regions; region B lacks ghi in the second hour.
+    rows = [("Z", "A", "2024-01-01 00:00:00", 100.0), ("Z", "B", "2024-01-01 00:00:00", 300.0),
+            ("Z", "A", "2024-01-01 01:00:00", 200.0), ("Z", "B", "2024-01-01 01:00:00", None)]
+    clean = spark.createDataFrame(rows, "zone string, region string, ts string, ghi double")
+    clean = clean.withColumn("ts", clean.ts.cast("timestamp"))
+    for v in W.WEATHER_VARIABLES:
+        if v not in clean.columns:
+            clean = clean.withColumn(v, clean.ghi * 0 + 1.0)
+    for v, _ in W.WIND_MAXIMA:
+        clean = clean.withColumn(f"{v}_suspicious", clean.ghi.isNull() & clean.ghi.isNotNull())
+    weights = spark.createDataFrame(
+        [("Z", "Solar", "a", 0.25, True), ("Z", "Solar", "b", 0.75, True)],
+        "zone string, technology string, region_key string, share double, kept boolean")
+    loose = {r.ts.hour: r.ghi for r in W.zone_weather(clean, weights).collect()}
+    strict = {r.ts.hour: r.ghi for r in W.zone_weather(clean, weights, strict_solar=True).collect()}
+    assert math.isclose(loose[0], 250.0) and math.isclose(strict[0], 250.0)
+    assert math.isclose(loose[1], 200.0)
+    assert strict[1] is None
+
 def test_interpolation_limit(spark):
     from gridlens.operators.series import interpolate_linear
     vals = [None, 0, None, None, None, None, 10, None, None, None]
