@@ -64,17 +64,22 @@ class LanguageModel:
         return names, np.concatenate(scores) if scores else np.zeros(0)
 
 
-def fit_ridge(presence: np.ndarray, languages: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
+def unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Packed presence bits as rows of length one."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(1, rows.sum(axis=1, keepdims=True)))
+
+
+def fit_ridge(bits: np.ndarray, languages: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
     """One-versus-rest kernel ridge regression on Nyström features of the first texts of each language."""
     names = sorted(set(languages))
-    unit = presence / np.sqrt(np.maximum(1, presence.sum(axis=1, keepdims=True)))
-    chosen = np.concatenate([np.flatnonzero(languages == x)[:-(-landmarks // len(names))] for x in names])
-    base = unit[chosen]
+    base = unit_rows(bits[np.concatenate([np.flatnonzero(languages == x)[:-(-landmarks // len(names))] for x in names])])
+    kernel = np.concatenate([unit_rows(bits[i:i + BATCH]) @ base.T for i in range(0, len(bits), BATCH)])
     values, vectors = np.linalg.eigh(base @ base.T)
     kept = values > 1e-5 * values.max()
-    to_features = vectors[:, kept] / np.sqrt(values[kept])  # kernel values against the landmarks -> features
-    features = unit @ base.T @ to_features
-    share = np.array([np.mean(languages == x) for x in languages])
+    to_features = vectors[:, kept] / np.sqrt(values[kept])
+    features = kernel @ to_features
+    share = np.array([np.mean(languages == x) for x in names])[np.searchsorted(names, languages)]
     weighted = features / (share[:, None] * len(names))  # every language counts alike
     targets = (languages[:, None] == np.array(names)[None, :]).astype(np.float32)
     solution = np.linalg.solve(weighted.T @ features + ridge * np.eye(features.shape[1]), weighted.T @ targets)
@@ -100,8 +105,8 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, landmarks: int =
     if rows.empty:
         return LanguageModel([], np.zeros((0, 0), np.float32))
     rows = rows.sort_values(["doc_id", "lang", "bits"])
-    bits = np.stack([np.unpackbits(np.frombuffer(b, np.uint8)) for b in rows["bits"]])
-    return fit_ridge(bits.astype(np.float32), rows["lang"].to_numpy(), landmarks, ridge)
+    bits = np.stack([np.frombuffer(b, np.uint8) for b in rows["bits"]])
+    return fit_ridge(bits, rows["lang"].to_numpy(str), landmarks, ridge)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
