@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from .inputs import read_corpus
-from .word_hashes import ALPHANUMERIC, window_hashes, word_hashes
+from .word_hashes import AT_PUNCTUATION, window_hashes, word_hashes
 
 MASKS = ("11101101", "110110111", "1111111")
 LEAST_MATCHES, LEAST_SHARE = 13, 0.8
@@ -27,7 +28,7 @@ FILTER_WORDS = 1 << 18  # 64 bits each: 2 MB
 
 
 def words_of(text: str) -> np.ndarray:
-    return word_hashes(text.lower(), ALPHANUMERIC)
+    return word_hashes(text.lower(), AT_PUNCTUATION)
 
 
 def seeds_of(words: np.ndarray, masks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +101,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and end (first word of the overlap in the text, and the one after it), matches (equal words). Null and
     empty texts overlap with nothing, an item without words is never found, and repeated rows add nothing.
     """
+    checkpoint_dir(docs.sparkSession)
     items = benchmark_items(benchmark)
     masks = masks_for(items)
     seeds = item_seeds(items, masks)
@@ -116,7 +118,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     hits = keyed.mapInPandas(scan, "text_key long, seed long, at int")
     places = F.array("item", "n_words", F.col("at") - F.col("place"))
-    aligned = hits.join(seeds, "seed").groupBy("text_key").agg(F.collect_set(places).alias("aligned"))
+    aligned = hits.join(seeds, "seed").groupBy("text_key").agg(F.collect_set(places).alias("aligned")).checkpoint()
     texts = keyed.join(aligned.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
