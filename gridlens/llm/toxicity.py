@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .inputs import read_corpus
@@ -92,7 +92,8 @@ def joined_voters(votes: np.ndarray, correlation: np.ndarray, least: float = 0.4
 def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 400, ridge: float = 1e-4) -> np.ndarray:
     """Logistic regression on soft targets by accelerated gradient steps; the last weight is the intercept."""
     rows = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    step = 4 / (np.linalg.norm(rows, 2) ** 2 / len(rows) + 4 * ridge)
+    targets = targets.astype(np.float32)
+    step = 4 / (np.linalg.eigvalsh(rows.T @ rows)[-1] / len(rows) + 4 * ridge)
     weights = ahead = np.zeros(rows.shape[1], np.float32)
     for k in range(steps):
         slope = rows.T @ (1 / (1 + np.exp(-rows @ ahead)) - targets) / len(rows) + ridge * ahead
@@ -101,15 +102,16 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 400, ridg
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 16_000, n_features: int = 1024) -> dict[str, float]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, n_features: int = 1024) -> dict[str, float]:
     """Term weights of the linear classifier; the intercept stands under the empty term.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1). At most ``sample`` labelled documents are used,
-    chosen by a hash of their id, and at most ``n_features`` terms. Without both classes there is
-    nothing to learn and the result is empty.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; of several labels the highest
+    counts). At most ``sample`` labelled documents are used, chosen by a hash of their id, and at most
+    ``n_features`` terms. Without both classes there is nothing to learn and the result is empty.
     """
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    rows = labelled.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = (docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample))
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", chosen["toxic"])
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {}
@@ -149,18 +151,13 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     return docs.select(*rest, "text").mapInPandas(score, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a toxicity label, but for those held out: crc32 of the id divisible by 5."""
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
-
-
-def held_out():
+def held_out() -> Column:
+    """Documents that no toxicity model learns from: crc32 of the id is divisible by 5."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out (not learned from), score, predicted."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    weights = fit_toxicity(labelled_documents(docs, read_corpus(spark, root, "labels")))
+    weights = fit_toxicity(docs.where(~held_out()), read_corpus(spark, root, "labels"))
     return score_toxicity(docs.withColumn("held_out", held_out()), weights)

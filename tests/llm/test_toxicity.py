@@ -33,7 +33,8 @@ def test_correlated_voters_vote_once():
 def weights(spark):
     # Made-up texts: every third calls someone a grumblefoot.
     rows = [(i, f"note {i} about the garden" + " you grumblefoot" * (i % 3 == 0), int(i % 3 == 0)) for i in range(90)]
-    return fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return fit_toxicity(docs, docs)
 
 
 def test_odd_rows(spark, weights):
@@ -46,7 +47,7 @@ def test_odd_rows(spark, weights):
 
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "text", 0)], "doc_id long, text string, toxic int")
-    assert fit_toxicity(docs) == {}
+    assert fit_toxicity(docs, docs) == {}
     assert [r.score for r in score_toxicity(docs, {}).collect()] == [0.0]
 
 
