@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,8 +20,3 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
-
-
-def partition_id() -> int:
-    """Number of the running task's partition."""
-    return TaskContext.get().partitionId()

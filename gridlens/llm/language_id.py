@@ -14,10 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .inputs import read_corpus
+from .text_columns import keep_texts, replace_text
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -114,15 +117,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Null texts and texts without a letter get ``und`` and 0. Columns of the added names are replaced.
     """
-    rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
+    def predict(texts: list[str | None]) -> list[pa.Array]:
+        names, scores = model.predict(texts)
+        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+
+    return replace_text(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, predict)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, scores = model.predict([x if isinstance(x, str) else None for x in batch["text"]])
-            yield batch[rest].assign(lang_pred=names, score=scores.astype(float))
 
-    schema = docs.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return docs.select(*rest, "text").mapInPandas(predict, schema)
+def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.2) -> DataFrame:
+    """``docs`` without the rows whose text has no letter or no language that scores ``least_score``."""
+    return keep_texts(docs, lambda texts: model.predict(texts)[1] >= least_score)
 
 
 def held_out() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -28,3 +29,14 @@ def replace_text(docs: DataFrame, added: dict[str, T.DataType], compute: Callabl
 
     schema = T.StructType([*rest, *(T.StructField(name, kind) for name, kind in added.items())])
     return docs.select(*(field.name for field in rest), "text").mapInArrow(apply, schema)
+
+
+def keep_texts(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """Rows of ``docs`` whose text ``keep`` marks as true, with all their columns."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(apply, docs.schema)

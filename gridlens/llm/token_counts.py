@@ -11,15 +11,17 @@ equal those of one call on the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .inputs import read_corpus, tokenizer_file
+from .text_columns import replace_text
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
@@ -58,38 +60,35 @@ def count_spliced(text: str, starts_of: Callable[[str], np.ndarray], stable: re.
     return total + int(np.count_nonzero(left >= spliced_at))
 
 
-def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096, text: str = "text",
-                 chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
+@lru_cache(1)
+def load_processor(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, re.Pattern]:
+    """The tokenizer and its stable boundaries, kept for later batches of a worker."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return processor, stable_boundaries([processor.id_to_piece(i) for i in range(processor.get_piece_size())])
 
-    ``model`` is a SentencePiece model file. Columns of these names in ``docs`` are replaced; other
-    columns and repeated rows stay. A null text counts as empty and has no tokens.
-    """
-    added = ["n_bytes", "n_tokens", "over_limit"]
-    kept = docs.drop(*added)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        stable = stable_boundaries([processor.id_to_piece(i) for i in range(processor.get_piece_size())])
+def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
+    """``docs`` with ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) in place of their text.
+
+    ``model`` is a SentencePiece model file. Columns of the added names are replaced; other columns and
+    repeated rows stay. A null text counts as empty and has no tokens.
+    """
+    def count(texts: list[str | None]) -> list[pa.Array]:
+        processor, stable = load_processor(model)
 
         def starts_of(part: str) -> np.ndarray:
             offsets = processor.encode(part, return_type="offset_mapping")["offsets"]
             return np.fromiter((begin for begin, _ in offsets), np.int64, len(offsets))
 
-        for batch in batches:
-            texts = batch[text].fillna("")
-            long = texts.str.len() > chunk + overlap
-            batch["n_tokens"] = 0
-            short = processor.encode(texts[~long].tolist(), return_type="numpy", num_threads=1)
-            batch.loc[~long, "n_tokens"] = [len(ids) for ids in short]
-            batch.loc[long, "n_tokens"] = [count_spliced(x, starts_of, stable, chunk, overlap) for x in texts[long]]
-            yield batch.drop(columns=text)
-
-    rest = [c for c in kept.columns if c != text]
-    sized = kept.withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
-    schema = sized.drop(text).withColumn("n_tokens", F.lit(0).cast("long")).schema
-    return sized.mapInPandas(count, schema).select(*rest, "n_bytes", "n_tokens",
-                                                   (F.col("n_tokens") > limit).alias("over_limit"))
+        texts = [text or "" for text in texts]
+        is_long = np.array([len(text) > chunk + overlap for text in texts], bool)
+        short = processor.encode([text for text, long in zip(texts, is_long) if not long], return_type="numpy", num_threads=1)
+        counts = np.zeros(len(texts), np.int64)
+        counts[~is_long] = [len(ids) for ids in short]
+        counts[is_long] = [count_spliced(text, starts_of, stable, chunk, overlap) for text, long in zip(texts, is_long) if long]
+        return [pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(counts), pa.array(counts > limit)]
+
+    return replace_text(docs, {"n_bytes": T.LongType(), "n_tokens": T.LongType(), "over_limit": T.BooleanType()}, count)
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

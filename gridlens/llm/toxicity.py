@@ -16,10 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .inputs import read_corpus
+from .text_columns import keep_texts, replace_text
 
 BEGINNINGS = (4, 7)
 TERMS = re.compile(r"\w+|[!?]{2,}")
@@ -133,22 +136,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, n_fea
     return dict(zip([*place, ""], map(float, fit_linear(features, posterior))))
 
 
+def toxicity_scores(texts: list[str | None], weights: dict[str, float]) -> np.ndarray:
+    """A score from 0 to 1 for each text. Without weights every score is 0."""
+    if not weights:
+        return np.zeros(len(texts))
+    known = weights.keys() - {""}
+    return 1 / (1 + np.exp(-np.array([weights[""] + sum(weights[t] for t in terms_of(x) & known) for x in texts], float)))
+
+
 def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5) in place of their text.
 
-    Null and empty texts hold no terms and get the score of the intercept. Without weights every
-    score is 0. Columns named score or predicted are replaced; repeated rows and null ids stay.
+    Null and empty texts hold no terms and get the score of the intercept. Columns named score or predicted
+    are replaced; repeated rows and null ids stay.
     """
-    rest = [c for c in docs.columns if c not in ("text", "score", "predicted")]
+    def score(texts: list[str | None]) -> list[pa.Array]:
+        scores = toxicity_scores(texts, weights)
+        return [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
+
+    return replace_text(docs, {"score": T.DoubleType(), "predicted": T.IntegerType()}, score)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = weights.keys() - {""}
-        for batch in batches:
-            odds = [weights[""] + sum(weights[t] for t in terms_of(x) & known) if weights else -np.inf for x in batch["text"]]
-            yield batch[rest].assign(score=1 / (1 + np.exp(-np.array(odds, float))))
 
-    schema = docs.select(*rest, F.lit(0.0).alias("score")).schema
-    return docs.select(*rest, "text").mapInPandas(score, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+def drop_toxic(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``docs`` without the rows whose text scores 0.5 or more."""
+    return keep_texts(docs, lambda texts: toxicity_scores(texts, weights) < 0.5)
 
 
 def held_out() -> Column:
