@@ -1,115 +1,102 @@
 """Writing output tables.
 
-Output folders are keyed by the input folder they were computed from, so
-reruns on the same inputs overwrite or resume their own tables and never mix
-results of different inputs.
+A table is a folder of versions. Every write makes a new version, which counts from the moment its job
+commits, so readers never see half a result, a failed write changes nothing, and frames returned
+earlier keep their files. Tables are keyed by the input folder they were computed from, so reruns on the
+same inputs continue their own tables.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Callable
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..session import output_dir
 
+DAY = "_day"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = _file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
 
 def table_location(spark: SparkSession, name: str, source_root: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
-    return os.path.join(output_dir(spark, name), tag)
+    file_system, path = _file_system(spark, source_root)
+    tag = hashlib.sha1(file_system.makeQualified(path).toString().encode()).hexdigest()[:12]
+    return f"{output_dir(spark, name)}/{tag}"
+
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the committed versions of a table, oldest first."""
+    return [marker.rpartition("/")[0] for marker in _matches(spark, f"{path}/v*/_SUCCESS")]
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+
+def _write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    before = versions(df.sparkSession, path)
+    number = int(before[-1].rpartition("/v")[2].split("-")[0]) + 1 if before else 0
+    target = f"{path}/v{number:09d}-{uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by or []).parquet(target)
+    return target
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` (Parquet) and return the stored table.
+    """Store ``df`` as the new version of the table at ``path`` and return the stored rows."""
+    target = _write_version(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
-    The stored table keeps the column order of ``df`` (partition columns included).
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The last committed version of a table, or None before the first."""
+    found = versions(spark, path)
+    return spark.read.schema(schema).parquet(found[-1]) if found else None
 
 
-def append_new_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
-    """Append only partitions not yet stored; stored partitions are never rewritten.
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """Add the rows whose ``keys`` are not stored yet and return all stored rows.
 
-    A partition appears in the table only after the job that wrote it
-    committed, so a rerun after an interruption writes exactly the missing
-    partitions.
+    Stored rows are never rewritten, and what an interrupted run did not commit is written by the next.
     """
     spark = df.sparkSession
-    if _exists(spark, path):
-        done = spark.read.parquet(path).select(partition_col).distinct()
-        df = df.join(done, partition_col, "left_anti")
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
-    return spark.read.parquet(path)
+    found = versions(spark, path)
+    new = df
+    if found:
+        new = df.join(_read_all(spark, found, df).select(*keys).distinct(), keys, "left_anti").select(*df.columns)
+    return _read_all(spark, [*found, _write_version(new, path, partition_by)], df)
 
 
-def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append rows whose key is not stored yet; the table is never truncated."""
-    spark = df.sparkSession
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
-        df = df.join(stored, keys, "left_anti")
-    df.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def _read_all(spark: SparkSession, folders: list[str], like: DataFrame) -> DataFrame:
+    """Rows of several folders, each of which may be partitioned or empty."""
+    return reduce(DataFrame.union, (spark.read.schema(like.schema).parquet(folder).select(*like.columns) for folder in folders))
 
 
-def upsert_latest(incoming: DataFrame, path: str, keys: list[str], version: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Merge ``incoming`` into the table at ``path`` keeping the latest ``version`` per key.
+def merge_days(load: DataFrame, path: str, day: Column, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``load`` into a table kept by day and return the whole table.
 
-    The merged table is written to a new version folder and the previous one
-    is kept until the write commits, so a failed merge leaves the last good
-    table readable.
-    """
-    spark = incoming.sparkSession
-    current = os.path.join(path, "_current")
-    base = incoming
-    if _exists(spark, current):
-        pointer = spark.read.text(current).first()[0]
-        base = spark.read.parquet(pointer).unionByName(incoming, allowMissingColumns=True)
-    from ..operators.dedup import latest_by
-    values = [c for c in incoming.columns if c not in keys and c != version]
-    merged = latest_by(base, keys, version, values)
-    stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSSSSS")).first()[0]
-    target = os.path.join(path, f"v{stamp}")
-    writer = merged.select(*incoming.columns).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(current)
-    return spark.read.parquet(target)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed version of a versioned table, or None before the first commit."""
-    pointer = os.path.join(path, "_current")
-    if not _exists(spark, pointer):
-        return None
-    return spark.read.parquet(spark.read.text(pointer).first()[0])
-
-
-def commit_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``path`` and point readers at it.
-
-    The previous version stays readable until the pointer moves, so readers
-    never see a half-written table and a failed write changes nothing.
+    Only the days of the load are read and written again: ``merge`` gets their stored and new rows
+    together and resolves them. The current table is the newest version of every day.
     """
-    spark = df.sparkSession
-    stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSSSSS")).first()[0]
-    target = os.path.join(path, f"v{stamp}")
-    df.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "_current"))
-    return spark.read.parquet(target)
+    spark = load.sparkSession
+
+    def current() -> dict[str, str]:
+        return {folder.rpartition("=")[2]: folder for version in versions(spark, path) for folder in _matches(spark, f"{version}/{DAY}=*")}
+
+    stored = current()
+    touched = {str(row[0]) for row in load.select(day.cast("date")).distinct().collect()}
+    rows = load
+    if old := [folder for value, folder in stored.items() if value in touched]:
+        rows = rows.unionByName(spark.read.schema(load.schema).parquet(*old))
+    _write_version(merge(rows).withColumn(DAY, day.cast("date")), path, [DAY])
+    folders = list(current().values())
+    return spark.read.schema(load.schema).parquet(*folders) if folders else load.limit(0)

@@ -13,16 +13,18 @@ lines of the affected keys.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.runs import (completed_results, leaderboard, overfit_alert_rows, parse_lines, run_state,
                           unique_events)
-from ..sources.sinks import _exists, commit_version, read_current, table_location
+from ..sources.sinks import append_new, read_current, table_location, write_table
 from ..sources.tables import table_path
 
 RUN_LOG_SCHEMA = "log_path string, line_no long, line string"
+BUCKETS = 64
 
 
 def stream_source(root: str, name: str = "run_log") -> str:
@@ -38,55 +40,44 @@ def read_run_log_stream(spark: SparkSession, source: str, max_files: int | None
     return reader.parquet(source)
 
 
-class _Refresher:
-    """foreachBatch body: store new lines, recompute touched keys, commit the result table."""
-
-    def __init__(self, lines_path: str, result_path: str, keys: list[str], compute, scope: str = "run_id"):
-        self.lines_path = lines_path
-        self.result_path = result_path
-        self.keys = keys
-        self.compute = compute
-        self.scope = scope
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_lines(batch)
-        if _exists(spark, self.lines_path):
-            stored = spark.read.parquet(self.lines_path).select("log_path", "line_no")
-            parsed = parsed.join(stored, ["log_path", "line_no"], "left_anti")
-        parsed.write.mode("append").parquet(self.lines_path)
-        touched = batch.select(F.get_json_object("line", "$.run_id").alias("run_id")).where(
-            F.col("run_id").isNotNull()).distinct()
-        if not _exists(spark, self.lines_path):
-            return
-        lines = spark.read.parquet(self.lines_path).join(touched, "run_id", "left_semi")
-        fresh = self.compute(unique_events(lines))
-        current = read_current(spark, self.result_path)
-        if current is not None:
-            kept = current.join(touched, self.scope, "left_anti")
-            fresh = kept.unionByName(fresh)
-        commit_version(fresh, self.result_path)
-
-
-def _run_stream(spark: SparkSession, root: str, name: str, keys: list[str], compute,
+def bucket(runs: Column) -> Column:
+    """The part of the line store that holds a run."""
+    return F.pmod(F.xxhash64(runs), F.lit(BUCKETS)).cast("int")
+
+
+def refresh(batch: DataFrame, lines_path: str, result_path: str, compute: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the new lines of a micro-batch, recompute the runs they belong to, and commit the result table.
+
+    Lines are kept by buckets of runs, so only the buckets of the batch's runs are read.
+    """
+    spark = batch.sparkSession
+    parsed = parse_lines(batch).withColumn("bucket", bucket(F.col("run_id")))
+    touched = parsed.select("run_id", "bucket").distinct()
+    lines = append_new(parsed, lines_path, ["log_path", "line_no"], ["bucket"])
+    buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+    runs = touched.select("run_id")
+    fresh = compute(unique_events(lines.where(F.col("bucket").isin(buckets)).join(runs, "run_id", "left_semi")))
+    current = read_current(spark, result_path, fresh.schema)
+    if current is not None:
+        fresh = current.join(runs, "run_id", "left_anti").unionByName(fresh)
+    write_table(fresh, result_path)
+
+
+def _run_stream(spark: SparkSession, root: str, name: str, compute: Callable[[DataFrame], DataFrame],
                 source: str | None = None) -> DataFrame:
     base = table_location(spark, name, root)
-    lines_path = os.path.join(base, "lines")
-    result_path = os.path.join(base, "result")
-    stream = read_run_log_stream(spark, source or stream_source(root))
-    query = (stream.writeStream.foreachBatch(_Refresher(lines_path, result_path, keys, compute))
-             .option("checkpointLocation", os.path.join(base, "checkpoint"))
-             .trigger(availableNow=True).start())
+    query = (read_run_log_stream(spark, source or stream_source(root)).writeStream
+             .foreachBatch(lambda batch, _: refresh(batch, f"{base}/lines", f"{base}/result", compute))
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    result = read_current(spark, result_path)
-    if result is None:
-        return compute(unique_events(parse_lines(spark.createDataFrame([], RUN_LOG_SCHEMA))))
-    return result
+    empty = compute(unique_events(parse_lines(spark.createDataFrame([], RUN_LOG_SCHEMA))))
+    result = read_current(spark, f"{base}/result", empty.schema)
+    return empty if result is None else result
 
 
 def run_event_stream_state(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Live state per run from the log read as a stream (written after each micro-batch)."""
-    return _run_stream(spark, root, "run_state_stream", ["run_id"], run_state, source)
+    return _run_stream(spark, root, "run_state_stream", run_state, source)
 
 
 def _completed(events: DataFrame) -> DataFrame:
@@ -95,11 +86,10 @@ def _completed(events: DataFrame) -> DataFrame:
 
 def run_leaderboard_stream(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Cross-run leaderboard per model name, maintained from the log stream."""
-    results = _run_stream(spark, root, "run_results_stream", ["run_id", "name"], _completed, source)
+    results = _run_stream(spark, root, "run_results_stream", _completed, source)
     return leaderboard(results)
 
 
 def overfit_alert_stream(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Overfitting alerts maintained from the log stream; equal to the batch alerts."""
-    return _run_stream(spark, root, "overfit_alert_stream", ["run_id", "name", "epoch"],
-                       overfit_alert_rows, source)
+    return _run_stream(spark, root, "overfit_alert_stream", overfit_alert_rows, source)

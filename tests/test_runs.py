@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gridlens.plans import runs as R
+from gridlens.sources.sinks import append_new
 from gridlens.streaming import run_stream as RS
 
 from .conftest import assert_same_rows, compare_with_sql
@@ -75,6 +76,17 @@ def test_stream_equals_batch_across_batches_and_restart(spark, root, tmp_path, n
     assert_same_rows(result.collect(), [tuple(r) for r in expected.collect()], expected.columns)
 
 
+def test_line_with_infinity_alone_in_a_batch_counts(spark, tmp_path):
+    # Made-up log: the second file holds one line only, with a bare Infinity.
+    lines = ['{"event": "session_start", "ts": 1.0, "run_id": "r", "seq": 1}',
+             '{"event": "epoch", "ts": 2.0, "run_id": "r", "seq": 2, "name": "m", "epoch": 1, "best_val_loss": Infinity}']
+    (tmp_path / "inputs").mkdir()
+    for i, line in enumerate(lines):
+        spark.createDataFrame([("l", i, line)], RS.RUN_LOG_SCHEMA).write.parquet(str(tmp_path / "src" / f"part{i}"))
+        state = RS.run_event_stream_state(spark, str(tmp_path / "inputs"), source=str(tmp_path / "src" / "*"))
+    assert [r.n_events for r in state.collect()] == [2]
+
+
 def test_archive_matches_sql(spark, root):
     compare_with_sql(spark, root, R.run_event_archive, R.RUN_EVENT_ARCHIVE_SQL)
 
@@ -84,11 +96,10 @@ def test_loss_trend_matches_sql(spark, root):
 
 
 def test_archive_appends_only_new_keys(spark, root, tmp_path):
-    from gridlens.sources.sinks import append_new_keys
     rows = R.archive_rows(R.load_events(spark, root))
     path = str(tmp_path / "archive")
     first = rows.where("seq % 2 = 0")
-    append_new_keys(first, path, ["run_id", "seq"])
-    out = append_new_keys(rows, path, ["run_id", "seq"])
-    again = append_new_keys(rows, path, ["run_id", "seq"])
+    append_new(first, path, ["run_id", "seq"])
+    out = append_new(rows, path, ["run_id", "seq"])
+    again = append_new(rows, path, ["run_id", "seq"])
     assert out.count() == rows.count() == again.count()
