@@ -18,20 +18,24 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from .inputs import read_corpus, tokenizer_file
+from .text_columns import replace_text
 
 SPACE_SIGN = "▁"  # stands for a space in the model's pieces
 NORMAL, BYTE = 1, 6  # piece types of the model format
 BPE = 2  # model type
-CACHED_WORDS, CACHED_LENGTH = 1 << 19, 40
+KNOWN_WORDS = 1 << 20  # kept by a worker
+PART_CHARS = 1 << 22  # encoded at once
 
 
 class Merged(NamedTuple):
@@ -61,12 +65,17 @@ class PieceTransducer:
             self.written[i] = piece.encode()
         for value, i in enumerate(self.byte_ids):
             self.written[i] = bytes([value])
-        # Without pieces that hold a space after another character, words never merge and are encoded alone.
-        joined = any(re.search("[^ ] ", piece) for piece in self.ids)
-        self.words = re.compile("(?s).+" if joined else " *[^ ]+| +")
+        if any(re.search("[^ ] ", piece) for piece in self.ids):
+            raise ValueError("models with a space inside a piece are not supported")
+        # Merges never reach from a character to a space, nor from a letter or digit to a mark, but for the few
+        # that some piece holds before a mark. What lies between such borders is encoded alone.
+        self.joiners = {c for piece in self.ids for c in re.findall(r"\w(?=[^\w ])", piece)}
+        self.border = re.compile("[^ ](?= )")
+        self.words = re.compile(" *[^ ]+| +")
+        self.plain_words = re.compile(r" *[^\w ]*\w+| *[^\w ]+| +")
+        self.known: dict[str, bytes] = {}
         self.edges = lru_cache(None)(self._edges)
-        self.holds = lru_cache(1 << 18)(self._holds)
-        self.word = lru_cache(CACHED_WORDS)(self.shortest_path)
+        self.holds = lru_cache(1 << 19)(self._holds)
 
     def merge(self, text: str) -> list[Merged]:
         """Symbols left of ``text`` when the best merge, leftmost first, is made until none is possible."""
@@ -111,38 +120,66 @@ class PieceTransducer:
                 return True
             i, j = (i + 1, j) if end_time >= start_time else (i, j + 1)
 
-    def shortest_path(self, word: str) -> bytes:
-        """Ids of the path of finite weight through ``word``, as packed 32-bit integers."""
+    def paths(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with the ids of its path of finite weight, as packed 32-bit integers.
+
+        Words come in order, so that the path through a common beginning is searched once.
+        """
         pieces, holds, longest = self.ids, self.holds, self.longest
-        starts, last = [0], [None]  # of the last piece up to each position: where it starts, and its text
-        for end in range(1, len(word) + 1):
-            for start in range(end - 1, max(0, end - longest) - 1, -1):
-                piece = word[start:end]
-                if piece in pieces and (holds(last[start], piece) if last[start] else self.edges(piece)):
-                    starts.append(start)
-                    last.append(piece)
-                    break
-            else:
-                starts.append(end - 1)
-                last.append(None)
-        ids, end = [], len(word)
-        while end:
-            piece, start = last[end], starts[end]
-            ids += [pieces[piece]] if piece else [self.byte_ids[b] for b in reversed(word[start:end].encode())]
-            end = start
-        return struct.pack(f"{len(ids)}i", *reversed(ids))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the pieces of ``text``, without begin or end marks."""
-        if not text:
-            return np.zeros(0, np.int32)
-        words = self.words.findall(" " + text.replace(SPACE_SIGN, " "))
-        word, path = self.word, self.shortest_path
-        return np.frombuffer(b"".join([word(w) if len(w) < CACHED_LENGTH else path(w) for w in words]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
+        starts, last, before = [0], [None], ""  # of the last piece up to each position: where it starts, and its text
+        for word in sorted(words):
+            shared = len(commonprefix((before, word)))
+            del starts[shared + 1:], last[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    piece = word[start:end]
+                    if piece in pieces and (holds(last[start], piece) if last[start] else self.edges(piece)):
+                        starts.append(start)
+                        last.append(piece)
+                        break
+                else:
+                    starts.append(end - 1)
+                    last.append(None)
+            ids, end = [], len(word)
+            while end:
+                piece, start = last[end], starts[end]
+                ids += [pieces[piece]] if piece else [self.byte_ids[b] for b in reversed(word[start:end].encode())]
+                end = start
+            yield word, struct.pack(f"{len(ids)}i", *reversed(ids))
+            before = word
+
+    def split(self, text: str) -> list[str]:
+        """Parts of the normalised text that no piece can span."""
+        return (self.words if any(c in text for c in self.joiners) else self.plain_words).findall(text)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of the pieces of every text, without begin or end marks."""
+        found, waiting, size = [[] for _ in texts], [], 0
+
+        def finish() -> None:
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            self.known.update(self.paths(set().union(*(words for _, words in waiting)) - self.known.keys()))
+            for text, words in waiting:
+                found[text].append(b"".join(map(self.known.__getitem__, words)))
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            rest = " " + text.replace(SPACE_SIGN, " ") if text else ""
+            while rest:
+                border = self.border.search(rest, PART_CHARS)
+                part, rest = (rest[:border.end()], rest[border.end():]) if border else (rest, "")
+                waiting.append((i, self.split(part)))
+                size += len(part)
+                if size >= PART_CHARS:
+                    finish()
+                    size = 0
+        finish()
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in found]
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of the pieces; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.written.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 @lru_cache(1)
@@ -158,32 +195,27 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     space sign itself. A null text is encoded like an empty one, to no ids. Columns of the added names
     are replaced; repeated rows and null ids stay.
     """
-    rest = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids", "round_trip")]
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(texts: list[str | None]) -> list[pa.Array]:
         compiled = transducer(model)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch[start:start + 1000]
-                texts = part["text"].fillna("")
-                ids = [compiled.encode(x) for x in texts]
-                yield part[rest].assign(n_tokens=[len(x) for x in ids], token_ids=ids,
-                                        round_trip=[compiled.decode(x) == text for x, text in zip(ids, texts)])
+        texts = [text or "" for text in texts]
+        ids = compiled.encode(texts)
+        sizes = [len(x) for x in ids]
+        offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
+        same = [compiled.decode(x.tolist()) == text for x, text in zip(ids, texts)]
+        return [pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(same, pa.bool_())]
 
-    added = F.lit(0).alias("n_tokens"), F.array(F.lit(0)).alias("token_ids"), F.lit(True).alias("round_trip")
-    return docs.select(*rest, "text").mapInPandas(encode, docs.select(*rest, *added).schema)
+    return replace_text(docs, {"n_tokens": T.IntegerType(), "token_ids": T.ArrayType(T.IntegerType()), "round_trip": T.BooleanType()}, encode)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``encoded`` with ``text`` in place of ``token_ids``; null ids give a null text."""
-    rest = [c for c in encoded.columns if c not in ("token_ids", "text")]
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of every row of ``encoded`` (doc_id, token_ids); null ids give a null text."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = transducer(model)
         for batch in batches:
-            yield batch[rest].assign(text=[None if x is None else compiled.decode(np.asarray(x, int)) for x in batch["token_ids"]])
+            texts = [None if x is None else compiled.decode(x) for x in batch.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return encoded.select(*rest, "token_ids").mapInPandas(decode, encoded.select(*rest, F.lit("").alias("text")).schema)
+    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(decode, "doc_id long, text string")
 
 
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
+from gridlens.llm import piece_encoding
 from gridlens.llm.inputs import tokenizer_file
 from gridlens.llm.piece_encoding import PieceTransducer, decode_documents, document_pieces, encode_documents
 
@@ -16,17 +17,24 @@ COMPILED = PieceTransducer(MODEL)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
 
 # Made-up fragments that meet often: runs of spaces, merges that compete, letters outside the vocabulary.
-FRAGMENTS = ["a", "e", "th", "ing", "tion", " ", "  ", " " * 17, "\n", "\t", "é", "ß", "執", "😀", "\x01", "0", ".", " the", "▁"]
+FRAGMENTS = ["a", "e", "th", "ing", "tion", " ", "  ", " " * 17, "\n", "\t", "é", "ß", "執", "😀", "\x01", "0", ".", " the", "▁", "_", "_.", ",", "'s", ".com"]
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(max_size=60))
 def test_same_ids_as_the_library(text):
-    ids = COMPILED.encode(text)
+    ids = COMPILED.encode([text])[0]
     assert ids.tolist() == LIBRARY.encode(text)
     assert COMPILED.decode(ids) == text.replace("▁", " ")
 
 
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    texts = ["some  words, and_more. " * 50, "", "x" * 300, " " * 200 + "end"]
+    monkeypatch.setattr(piece_encoding, "PART_CHARS", 64)
+    monkeypatch.setattr(piece_encoding, "KNOWN_WORDS", 2)
+    assert [x.tolist() for x in COMPILED.encode(texts)] == LIBRARY.encode(texts)
+
+
 def test_other_models_are_refused():
     spec = sentencepiece_model_pb2.ModelProto.FromString(MODEL)
     spec.normalizer_spec.remove_extra_whitespaces = True
