@@ -3,8 +3,8 @@ and solar estimates, published forecasts and fuel costs, with lagged,
 rolling and calendar features per zone.
 
 One lazy plan of equi-joins on (zone, hour), per-zone windows and
-projections; the only fitted pieces are the wind and solar estimates, solved
-per zone from Gram matrices on the first 80% of each zone's hours.
+projections; the only fitted pieces are the wind and solar estimates, solved per zone from Gram
+matrices, each hour by a model that has not seen its part of the history.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from ..functions.parsing import hour_floor
 from ..operators.series import forward_fill, rolling_mean_std
 from ..sources.sinks import table_location, write_table
 from ..sources.tables import read_table
-from .ingest import chosen_demand_series, generation_forecasts
-from .market import (fuel_columns, holiday_dates, load_demand_hourly, load_fuel_hourly, load_hourly_prices,
+from .ingest import generation_forecasts, load_demand_series
+from .market import (fuel_columns, holiday_dates, load_fuel_hourly, load_hourly_prices,
                      load_renewables_hourly)
 from .models import ridge_fit_predict
 from .prices import calendar_columns, with_holiday_flag
@@ -36,12 +36,12 @@ SOLAR_ESTIMATE_INPUTS = ("ghi", "dni", "cloud_cover", "temperature", "hour_sin",
 CARBON_FACTOR = 0.5
 
 
-def generation_estimates(weather: DataFrame, outturn: DataFrame, fit_share: float = 0.8) -> DataFrame:
+def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5) -> DataFrame:
     """(zone, ts, wind_predicted_mw, solar_predicted_mw) from zone weather.
 
-    Ridge models per zone map weather to wind and solar outturn; they are
-    fitted on the zone's first ``fit_share`` of hours and applied to all.
-    Weather variables a zone lacks are imputed with their fitted mean.
+    Ridge models map weather to wind and solar outturn. A zone's hours are cut into ``folds`` stretches of time,
+    and each is estimated by a model fitted on the others. Weather variables a zone lacks are imputed with their
+    fitted mean. Zones without outturn have no estimate.
     """
     cal = calendar_columns()
     rows = weather.join(outturn, ["zone", "ts"], "left").withColumns({
@@ -50,16 +50,20 @@ def generation_estimates(weather: DataFrame, outturn: DataFrame, fit_share: floa
         "hour_sin": cal["hour_sin"], "hour_cos": cal["hour_cos"]})
     w = Window.partitionBy("zone").orderBy("ts")
     rows = rows.withColumns({"_pos": F.row_number().over(w), "_n": F.count("*").over(Window.partitionBy("zone"))})
-    early = F.col("_pos") <= F.floor(F.col("_n") * fit_share)
-    rows = ridge_fit_predict(rows, ["zone"], WIND_ESTIMATE_INPUTS, "wind_mw", early, name="_wind")
-    rows = ridge_fit_predict(rows, ["zone"], SOLAR_ESTIMATE_INPUTS, "solar_mw", early, name="_solar")
-    return rows.select("zone", "ts", F.greatest(F.col("_wind"), F.lit(0.0)).alias("wind_predicted_mw"),
-                       F.greatest(F.col("_solar"), F.lit(0.0)).alias("solar_predicted_mw"))
+    own = F.floor((F.col("_pos") - 1) * folds / F.col("_n")).cast("int")
+    rows = rows.withColumn("_own", own).withColumn("_fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    others = F.col("_own") != F.col("_fold")
+    rows = ridge_fit_predict(rows, ["zone", "_fold"], WIND_ESTIMATE_INPUTS, "wind_mw", others, name="_wind")
+    rows = ridge_fit_predict(rows, ["zone", "_fold"], SOLAR_ESTIMATE_INPUTS, "solar_mw", others, name="_solar")
+    estimate = lambda c: F.when(F.col(c).isNotNull(), F.greatest(F.col(c), F.lit(0.0)))
+    return rows.where(~others).select("zone", "ts", estimate("_wind").alias("wind_predicted_mw"),
+                                      estimate("_solar").alias("solar_predicted_mw"))
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     prices = load_hourly_prices(spark, root)
-    demand = load_demand_hourly(spark, root).where(F.col("demand_mw").isNotNull()).select("zone", "ts", "demand_mw")
+    demand = load_demand_series(spark, root).where(F.col("demand_forecast_mw").isNotNull()).select(
+        "zone", "ts", F.col("demand_forecast_mw").alias("demand_mw"))
     # Zone weather and the fitted estimates are written once: both are read by several
     # stages of this plan, and a stored table cuts their long lineage.
     weather = write_table(load_zone_weather(spark, root), table_location(spark, "zone_weather", root))
@@ -72,10 +76,7 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     gen_fc = (generation_forecasts(payloads).groupBy("zone", hour_floor(F.col("start_time")).alias("ts"))
               .agg(F.avg("wind_forecast_da_mw").alias("wind_forecast_da_mw"),
                    F.avg("solar_forecast_da_mw").alias("solar_forecast_da_mw")))
-    dem_fc = chosen_demand_series(spark, root).where(F.col("source") == "forecast").select(
-        "zone", "ts", F.col("demand_forecast_mw").alias("demand_da_mw"))
-    aligned = aligned.join(gen_fc, ["zone", "ts"], "left").join(dem_fc, ["zone", "ts"], "left")
-    aligned = forward_fill(aligned, ["wind_forecast_da_mw", "solar_forecast_da_mw", "demand_da_mw"], ["zone"])
+    aligned = forward_fill(aligned.join(gen_fc, ["zone", "ts"], "left"), ["wind_forecast_da_mw", "solar_forecast_da_mw"], ["zone"])
 
     w = Window.partitionBy("zone").orderBy("ts")
     rl = F.col("demand_mw") - (F.col("wind_predicted_mw") + F.col("solar_predicted_mw"))
@@ -92,7 +93,7 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     out = out.withColumns({
         "wind_forecast_error": F.col("wind_predicted_mw") - F.col("wind_forecast_da_mw"),
         "solar_forecast_error": F.col("solar_predicted_mw") - F.col("solar_forecast_da_mw"),
-        "residual_load_da": F.col("demand_da_mw") - (F.col("wind_forecast_da_mw") + F.col("solar_forecast_da_mw"))})
+        "residual_load_da": F.col("demand_mw") - (F.col("wind_forecast_da_mw") + F.col("solar_forecast_da_mw"))})
     for c in CORE_FEATURES:
         out = out.where(F.col(c).isNotNull())
     return out.select("zone", "ts", "price", *CORE_FEATURES, *OPTIONAL_FEATURES)

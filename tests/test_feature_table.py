@@ -1,8 +1,13 @@
 """The hourly market feature table."""
 
+from datetime import datetime, timedelta
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from gridlens.plans import feature_table as FT
+from gridlens.plans.ingest import load_demand_series
+from gridlens.plans.market import load_hourly_prices
 
 
 def test_core_features_complete_and_keys_unique(spark, root):
@@ -14,11 +19,34 @@ def test_core_features_complete_and_keys_unique(spark, root):
         assert df.where(F.col(c).isNull()).count() == 0
 
 
-def test_lags_follow_row_order(spark, root):
-    pdf = FT.market_feature_table(spark, root).toPandas().sort_values("ts")
-    # Rows of the table are a suffix of the aligned rows; lags by rows must
-    # match the price 24 rows earlier wherever both rows are present.
-    by_ts = pdf.set_index("ts")["price"]
+def test_derived_columns(spark, root):
+    pdf = FT.market_feature_table(spark, root).toPandas()
     assert (pdf["theoretical_cost"] - (pdf["gas_price"] + 0.5 * pdf["co2_price"])).abs().max() < 1e-9
     assert (pdf["residual_load"] - (pdf["demand_mw"] - pdf["wind_predicted_mw"] - pdf["solar_predicted_mw"])).abs().max() < 1e-6
-    assert len(by_ts) == len(pdf)
+    # Without a gap in the day before, 24 rows earlier is 24 hours earlier.
+    prices = load_hourly_prices(spark, root).toPandas().set_index(["zone", "ts"])["price"]
+    pdf = pdf.sort_values(["zone", "ts"])
+    steady = pdf[pdf.groupby("zone")["ts"].diff(24) == pd.Timedelta(days=1)]
+    earlier = [prices[z, t - pd.Timedelta(days=1)] for z, t in zip(steady["zone"], steady["ts"])]
+    assert len(steady) and abs(steady["price_lag_24"] - earlier).max() < 1e-9
+
+
+def test_demand_is_the_day_ahead_series(spark, root):
+    table = FT.market_feature_table(spark, root).select("zone", "ts", "demand_mw")
+    joined = table.join(load_demand_series(spark, root), ["zone", "ts"])
+    assert joined.count() == table.count()
+    assert joined.where("abs(demand_mw - demand_forecast_mw) > 1e-9").count() == 0
+
+
+def test_estimates_are_out_of_fold_and_missing_without_outturn(spark):
+    # Made-up weather of two zones; only one has outturn, and its last fifth breaks the pattern.
+    hours = [datetime(2024, 1, 1) + timedelta(hours=i) for i in range(500)]
+    names = ["wind_speed_100m", "wind_speed_10m", "wind_gusts", "wind_direction", "ghi", "dni", "cloud_cover", "temperature"]
+    weather = spark.createDataFrame([(z, t, float(i % 17), 1.0, 1.0, 90.0, float(i % 24), 0.0, 0.0, 5.0) for z in "AB" for i, t in enumerate(hours)],
+                                    "zone string, ts timestamp, " + ", ".join(f"{n} double" for n in names))
+    outturn = spark.createDataFrame([("A", t, 10.0 * (i % 17) if i < 400 else 9999.0, float(i % 24)) for i, t in enumerate(hours)],
+                                    "zone string, ts timestamp, wind_mw double, solar_mw double")
+    rows = FT.generation_estimates(weather, outturn).toPandas()
+    assert len(rows) == 1000 and rows[rows.zone == "B"][["wind_predicted_mw", "solar_predicted_mw"]].isna().all(axis=None)
+    last = rows[(rows.zone == "A") & (rows.ts >= hours[400])].sort_values("ts")
+    assert abs(last["wind_predicted_mw"].to_numpy() - [10.0 * (i % 17) for i in range(400, 500)]).max() < 20

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.functions.geodesy import add_osgb36, add_wgs84
 from gridlens.plans import sites as S
@@ -137,3 +138,13 @@ def test_longest_run(spark):
     df = spark.createDataFrame([("k", i, bool(v)) for i, v in enumerate([0, 1, 1, 0, 1, 1, 1])],
                                "key string, ts int, f boolean")
     assert longest_run(df, "f", ["key"]).collect()[0].longest_run == 3
+
+
+def test_integrity_of_a_series_with_uneven_steps(spark, root, tmp_path):
+    # Made-up series: 90 minutes, then three and a half hours between rows.
+    like = spark.read.parquet(f"{root}/weather_hourly.parquet").limit(1)
+    times = F.explode(F.array(*(F.lit(f"2024-01-01 {t}:00").cast("timestamp_ntz") for t in ("00:00", "01:30", "05:00"))))
+    like.withColumn("ts", times).write.parquet(str(tmp_path / "weather_hourly.parquet"))
+    row = W.series_integrity_profile(spark, str(tmp_path)).first()
+    assert [int(t) for t in spark.createDataFrame([row]).selectExpr("transform(first_missing, t -> hour(t)) h").first().h] == [1, 2, 3, 4]
+    assert (row.min_step_h, row.max_step_h, row.n_irregular_steps) == (1.5, 3.5, 2)
