@@ -1,5 +1,6 @@
 """Training-run analytics in batch and streaming form."""
 
+import json
 import os
 
 import pytest
@@ -103,3 +104,14 @@ def test_archive_appends_only_new_keys(spark, root, tmp_path):
     out = append_new(rows, path, ["run_id", "seq"])
     again = append_new(rows, path, ["run_id", "seq"])
     assert out.count() == rows.count() == again.count()
+
+
+def test_resource_profile(spark):
+    # Made-up log of one run with two stages, one finished and one unfinished model.
+    events = [(1, "session_start", 10.0, {"device": "gpu"}), (2, "stage", 11.0, {"stage": "load"}), (3, "stage", 15.0, {"stage": "fit"}),
+              (4, "model_start", 16.0, {"name": "tree"}), (5, "model_done", 18.0, {"name": "tree", "duration_s": 2.0}),
+              (6, "model_start", 19.0, {"name": "net"}), (7, "stage", 20.0, {"stage": "load"}), (8, "epoch", 26.0, {"name": "net"})]
+    lines = [("l", s, json.dumps({"event": e, "ts": t, "run_id": "r", "seq": s, **more})) for s, e, t, more in events]
+    parsed = R.unique_events(R.parse_lines(spark.createDataFrame(lines, RS.RUN_LOG_SCHEMA)))
+    rows = {(r.kind, r.name, r.n_done, r.duration_s, r.device) for r in R.resource_profile(parsed).collect()}
+    assert rows == {("stage", "load", 2, 10.0, "gpu"), ("stage", "fit", 1, 5.0, "gpu"), ("model", "tree", 1, 2.0, "gpu"), ("model", "net", 0, None, "gpu")}
