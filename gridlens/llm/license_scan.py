@@ -75,13 +75,18 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_coverage: float =
                 yield pd.DataFrame({"template": key, "fingerprint": found, "place": places})
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
-            hits = []
+            rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
-                found, places = fingerprints(word_hashes(text, AT_PUNCTUATION))
-                held = may_hold(table, found)
-                hits += [(key, f, at) for f, at in zip(found[held].tolist(), places[held].tolist())]
-            yield pd.DataFrame(hits, columns=["text_key", "fingerprint", "at"])
+                if key not in seen:
+                    seen.add(key)
+                    found, places = fingerprints(word_hashes(text, AT_PUNCTUATION))
+                    held = may_hold(table, found)
+                    if held.any():
+                        rows.append((key, text, found[held], places[held]))
+            if rows:
+                yield pd.DataFrame(rows, columns=["text_key", "text", "fingerprints", "at"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,9 +106,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_coverage: float =
     known = templates.where("text is not null").select("license", F.xxhash64("text").alias("template"), "text").distinct()
     entries = stored(known.select("template", "text").distinct().mapInPandas(index, "template long, fingerprint long, place int"))
     table = filter_of(entries, "fingerprint")
-    hits = keyed.mapInPandas(scan, "text_key long, fingerprint long, at int").join(entries, "fingerprint")
-    placed = stored(hits.groupBy("text_key", "template").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts")))
-    texts = keyed.join(placed.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    scanned = stored(keyed.mapInPandas(scan, "text_key long, text string, fingerprints array<long>, at array<int>"))
+    hits = scanned.select("text_key", F.inline(F.arrays_zip(F.col("fingerprints").alias("fingerprint"), F.col("at").alias("at"))))
+    placed = (hits.join(entries, "fingerprint").groupBy("text_key", "template")
+              .agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts")))
+    texts = scanned.select("text_key", "text").dropDuplicates(["text_key"])
     statements = known.withColumnRenamed("text", "statement")
     found = placed.join(texts, "text_key").join(statements, "template").mapInPandas(
         compare, "text_key long, license string, coverage double, start int, end int, matches int")
