@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from .hash_filter import filter_of, may_hold
 from .inputs import read_corpus
+from .storage import stored
 from .word_hashes import AT_PUNCTUATION, window_hashes, word_hashes
 
 MASKS = ("11101101", "110110111", "1111111")
 LEAST_MATCHES, LEAST_SHARE = 13, 0.8
-FILTER_WORDS = 1 << 18  # 64 bits each: 2 MB
 
 
 def words_of(text: str) -> np.ndarray:
@@ -66,26 +66,6 @@ def item_seeds(items: DataFrame, masks: list[str]) -> DataFrame:
     return items.mapInPandas(seeds, "item long, n_words int, seed long, place int")
 
 
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Two bits for every seed, in ``FILTER_WORDS`` 64-bit words, whatever the number of seeds."""
-    bits = seeds.select(F.explode(F.array("seed", F.shiftrightunsigned("seed", 32))).alias("h"))
-    rows = (bits.groupBy(F.shiftright("h", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).toPandas())
-    table = np.zeros(FILTER_WORDS, np.int64)
-    table[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return table
-
-
-def may_hold(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Whether each seed may be among those of the filter."""
-    def bit(h: np.ndarray) -> np.ndarray:
-        return (table[(h >> 6) & (FILTER_WORDS - 1)] >> (h & 63)) & 1 == 1
-
-    held = bit(seeds)
-    held[held] = bit((seeds[held].view(np.uint64) >> np.uint64(32)).view(np.int64))
-    return held
-
-
 def best_overlap(same: np.ndarray) -> tuple[int, int]:
     """Start and end of the stretch with the highest score: 1 for equal words, -2 for others."""
     sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -2))])
@@ -101,25 +81,31 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and end (first word of the overlap in the text, and the one after it), matches (equal words). Null and
     empty texts overlap with nothing, an item without words is never found, and repeated rows add nothing.
     """
-    checkpoint_dir(docs.sparkSession)
     items = benchmark_items(benchmark)
     masks = masks_for(items)
     seeds = item_seeds(items, masks)
-    table = seed_filter(seeds)
+    table = filter_of(seeds, "seed")
     keyed = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
+            rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
-                found, at = seeds_of(words_of(text), masks)
-                held = may_hold(table, found)
-                if held.any():
-                    yield pd.DataFrame({"text_key": key, "seed": found[held], "at": at[held]})
-
-    hits = keyed.mapInPandas(scan, "text_key long, seed long, at int")
+                if key not in seen:
+                    seen.add(key)
+                    found, at = seeds_of(words_of(text), masks)
+                    held = may_hold(table, found)
+                    if held.any():
+                        rows.append((key, text, found[held], at[held]))
+            if rows:
+                yield pd.DataFrame(rows, columns=["text_key", "text", "seeds", "at"])
+
+    scanned = stored(keyed.mapInPandas(scan, "text_key long, text string, seeds array<long>, at array<int>"))
+    hits = scanned.select("text_key", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("at").alias("at"))))
     places = F.array("item", "n_words", F.col("at") - F.col("place"))
-    aligned = hits.join(seeds, "seed").groupBy("text_key").agg(F.collect_set(places).alias("aligned")).checkpoint()
-    texts = keyed.join(aligned.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    aligned = hits.join(seeds, "seed").groupBy("text_key").agg(F.collect_set(places).alias("aligned"))
+    texts = scanned.select("text_key", "text").dropDuplicates(["text_key"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
