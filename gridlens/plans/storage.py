@@ -96,6 +96,33 @@ def storage_value_backtest(spark: SparkSession, root: str) -> DataFrame:
     return value_summary(stored)
 
 
+def schedule_hours(days: DataFrame, assets: DataFrame) -> DataFrame:
+    """Every hour of every optimal schedule, with stored energy and cash flow at planned and actual prices."""
+    hours = F.posexplode(F.arrays_zip("signal", "actual", "charge_mw", "discharge_mw")).alias("hour", "h")
+    rows = (daily_schedules(days, assets).join(days, ["zone", "strategy", "day"])
+            .join(assets.select("asset_id", "energy_mwh", "round_trip_efficiency", "wear_cost_eur_mwh"), "asset_id")
+            .select("*", hours).withColumns({
+                "ts": F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp")),
+                "c": F.col("h.charge_mw"), "d": F.col("h.discharge_mw"), "root": F.sqrt("round_trip_efficiency")}))
+    so_far = Window.partitionBy("asset_id", "strategy", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    stored = F.sum(F.col("c") * F.col("root") - F.col("d") / F.col("root")).over(so_far)
+    wear = F.col("wear_cost_eur_mwh") * (F.col("c") + F.col("d"))
+    return rows.select(
+        "zone", "asset_id", "strategy", "ts", F.col("h.signal").alias("signal_price"), F.col("h.actual").alias("actual_price"),
+        F.col("c").alias("charge_mw"), F.col("d").alias("discharge_mw"),
+        F.greatest(F.lit(0.0), F.least(stored, "energy_mwh")).alias("stored_mwh"),  # rounding must not leave the limits
+        (F.col("h.signal") * (F.col("d") - F.col("c")) - wear).alias("planned_eur"),
+        (F.col("h.actual") * (F.col("d") - F.col("c")) - wear).alias("settled_eur"))
+
+
+def storage_schedule_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly schedules of all batteries, built and planned, under every forecast strategy."""
+    built, planned = read_table(spark, root, "storage_assets"), read_table(spark, root, "storage_candidates")
+    columns = ["zone", "asset_id", "power_mw", "energy_mwh", "round_trip_efficiency", "wear_cost_eur_mwh"]
+    assets = built.select(*columns).union(planned.join(built, "asset_id", "left_anti").select(*columns))
+    return schedule_hours(complete_days(spark, root), assets)
+
+
 def monthly_storage_value(spark: SparkSession, root: str) -> DataFrame:
     """Monthly profit and captured share per zone, asset and strategy; empty months are zero."""
     daily = load_daily(spark, root).select("zone", "asset_id", "strategy", "day", "profit")

@@ -81,3 +81,17 @@ def test_monthly_and_cumulative_agree(spark, root):
     total = monthly.groupby(["zone", "asset_id", "strategy"])["profit"].sum()
     for k, v in last.items():
         assert math.isclose(v, total[k], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_schedule_hours_keep_their_laws(spark, root):
+    rows = ST.storage_schedule_detail(spark, root).toPandas()
+    assets = {r.asset_id: r for t in ("storage_candidates", "storage_assets") for r in spark.read.parquet(f"{root}/{t}.parquet").collect()}
+    assert set(rows.asset_id) == set(assets) and not rows.duplicated(["asset_id", "strategy", "ts"]).any()
+    rows["day"] = rows.ts.dt.date
+    for asset_id, own in rows.groupby("asset_id"):
+        a = assets[asset_id]
+        assert own[["charge_mw", "discharge_mw"]].min().min() >= 0 and own[["charge_mw", "discharge_mw"]].max().max() <= a.power_mw + 1e-6
+        assert (own.charge_mw * own.discharge_mw).max() == 0 and own.stored_mwh.between(0, a.energy_mwh).all()
+        daily = own.groupby(["strategy", "day"])[["planned_eur", "settled_eur"]].sum().unstack("strategy")
+        assert daily["planned_eur"].min().min() > -1e-6
+        assert (daily["settled_eur"].sub(daily["settled_eur"]["perfect_foresight"], axis=0).max() < 1e-6).all()
