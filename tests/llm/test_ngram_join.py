@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from gridlens.llm import ngram_join
 from gridlens.llm.components import connected_components
 from gridlens.llm.ngram_join import join_similar, similar_documents
 
@@ -44,8 +45,9 @@ def made_up_texts(seed):
     return dict(enumerate([*texts, None, "", " \n", "Word", "word", "a\x1cb", "a b", texts[0].upper(), texts[0]]))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_same_groups_as_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, few_pairs", [(1, 0), (2, 1000)])
+def test_same_groups_as_all_pairs(spark, monkeypatch, seed, few_pairs):
+    monkeypatch.setattr(ngram_join, "FEW_PAIRS", few_pairs)
     texts = made_up_texts(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, size string").repartition(3)
     assert {tuple(r) for r in join_similar(docs).collect()} == brute_force(texts)
