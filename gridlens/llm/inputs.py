@@ -6,9 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ROWS = 1000
+
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of the corpus folder ``root``, on any file system that Spark can read."""
+    """Table ``name`` of the corpus folder ``root``, on any file system that Spark can read.
+
+    Texts are long, so the session is set to pass BATCH_ROWS rows at a time to Python instead of 10,000, which would take
+    several times their size in memory of every task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

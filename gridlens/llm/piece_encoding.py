@@ -34,8 +34,8 @@ from .text_columns import replace_text
 SPACE_SIGN = "▁"  # stands for a space in the model's pieces
 NORMAL, BYTE = 1, 6  # piece types of the model format
 BPE = 2  # model type
-KNOWN_WORDS = 1 << 20  # kept by a worker
-PART_CHARS = 1 << 22  # encoded at once
+KNOWN_WORDS = 1 << 17  # in each half of what a worker keeps
+PART_CHARS = 1 << 21  # encoded at once
 
 
 class Merged(NamedTuple):
@@ -73,7 +73,9 @@ class PieceTransducer:
         self.border = re.compile("[^ ](?= )")
         self.words = re.compile(" *[^ ]+| +")
         self.plain_words = re.compile(r" *[^\w ]*\w+| *[^\w ]+| +")
+        # Words in use move on from the older half when the newer one is full.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.edges = lru_cache(None)(self._edges)
         self.holds = lru_cache(1 << 19)(self._holds)
 
@@ -158,8 +160,10 @@ class PieceTransducer:
 
         def finish() -> None:
             if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self.known.update(self.paths(set().union(*(words for _, words in waiting)) - self.known.keys()))
+                self.known, self.older = {}, self.known
+            new = set().union(*(words for _, words in waiting)) - self.known.keys()
+            self.known.update((word, self.older[word]) for word in new & self.older.keys())
+            self.known.update(self.paths(new - self.known.keys()))
             for text, words in waiting:
                 found[text].append(b"".join(map(self.known.__getitem__, words)))
             waiting.clear()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .inputs import read_corpus
-from .text_columns import keep_texts, replace_text
+from .text_columns import ROWS, keep_texts, replace_text
 
 BEGINNINGS = (4, 7)
 TERMS = re.compile(r"\w+|[!?]{2,}")
@@ -37,12 +37,14 @@ def terms_of(text: str | None) -> set[str]:
 def term_counts(labelled: DataFrame) -> DataFrame:
     """For every term, the number of clean and of toxic documents that hold it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [Counter(), Counter()]
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[toxic].update(terms_of(text))
-            terms = list(found[0] | found[1])
-            yield pd.DataFrame({"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]})
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                batch = whole[start:start + ROWS]
+                found = [Counter(), Counter()]
+                for text, toxic in zip(batch["text"], batch["toxic"]):
+                    found[toxic].update(terms_of(text))
+                terms = list(found[0] | found[1])
+                yield pd.DataFrame({"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]})
 
     return (labelled.mapInPandas(count, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
