@@ -3,7 +3,8 @@
 Templates and documents are reduced to winnowed fingerprints: of every few neighbouring word trigrams
 the one with the smallest hash. Any five common words in a row share one. Fingerprints of documents are
 joined with the inverted index of the templates. Around the hits, a banded local alignment then
-matches words one by one and allows for words that were added, dropped or changed.
+matches words one by one and allows for words that were added, dropped or changed, but not for those that
+tell a licence from its relatives. Where several licences match, the best match keeps the words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .hash_filter import filter_of, may_hold
 from .inputs import read_corpus
-from .license_texts import LICENSE_TEXTS
+from .license_texts import KINDS, LICENSE_TEXTS, VERSIONS
 from .storage import stored
 from .word_hashes import AT_PUNCTUATION, window_hashes, word_hashes
 
@@ -61,12 +62,33 @@ def align(words: np.ndarray, template: np.ndarray, shift: int) -> tuple[int, int
     return best[1:]
 
 
+def tells_apart(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that a find of ``template`` must hold, and words that it must not hold."""
+    kinds = [word_hashes(kinds).view(np.int64) for family, kinds in KINDS.items() if word_hashes(family).view(np.int64)[0] in template]
+    kinds = np.concatenate([np.zeros(0, np.int64), *kinds])
+    telling = np.concatenate([kinds, word_hashes(VERSIONS).view(np.int64)])
+    return np.intersect1d(telling, template), np.setdiff1d(kinds, template)
+
+
+def best_finds(finds: list[tuple[str, float, int, int, int]], n_words: int) -> list[tuple[str, float, int, int]]:
+    """Finds (license, coverage, start, end, matches) without those that overlap a better one.
+
+    Added and changed words count against a find.
+    """
+    taken, kept = np.zeros(n_words, bool), []
+    for license_, coverage, start, end, matches in sorted(set(finds), key=lambda f: (f[3] - f[2] - 2 * f[4], -f[1], f)):
+        if not taken[start:end].any():
+            taken[start:end] = True
+            kept.append((license_, coverage, start, end))
+    return kept
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, least_coverage: float = 0.8) -> DataFrame:
     """Licence statements in distinct texts: text_key (xxhash64 of the text), license, coverage, start, end.
 
     ``templates`` has license and text. ``coverage`` is the share of the template's words that match, and start
-    and end bound the matching words of the document. Of overlapping finds of one licence the one with
-    most matching words stays. Templates of less than three words, and null or empty texts, match nothing.
+    and end bound the matching words of the document. Of overlapping finds, also of different licences,
+    the best one stays. Templates of less than three words, and null or empty texts, match nothing.
     """
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,18 +111,30 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_coverage: float =
                 yield pd.DataFrame(rows, columns=["text_key", "text", "fingerprints", "at"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = {}
         for batch in batches:
             rows = []
-            for key, license_, text, template, shifts in zip(*(batch[c] for c in ("text_key", "license", "text", "statement", "shifts"))):
-                words, template = (word_hashes(x, AT_PUNCTUATION).view(np.int64) for x in (text, template))
-                covered = -len(template) - BAND
-                for shift in sorted(shifts):
-                    if shift >= covered + BAND:  # nearer shifts lie in the same band
+            for key, text, *candidates in zip(*(batch[c] for c in ("text_key", "text", "license", "statement", "shifts"))):
+                words, finds = word_hashes(text, AT_PUNCTUATION).view(np.int64), []
+                for license_, statement, shifts in zip(*candidates):
+                    if statement not in known:
+                        template = word_hashes(statement, AT_PUNCTUATION).view(np.int64)
+                        known[statement] = template, *tells_apart(template)
+                    template, needed, barred = known[statement]
+                    covered = -len(template) - BAND
+                    for shift in sorted(shifts):
+                        if shift < covered + BAND:  # nearer shifts lie in the same band
+                            continue
                         covered = shift
+                        if not np.isin(needed, words[max(0, shift - BAND):max(0, shift + len(template) + BAND)]).all():
+                            continue
                         matches, start, end = align(words, template, shift)
-                        if matches >= least_coverage * len(template):
-                            rows.append((key, license_, matches / len(template), start, end, matches))
-            yield pd.DataFrame(rows, columns=["text_key", "license", "coverage", "start", "end", "matches"])
+                        found = words[start:end]
+                        if (matches >= least_coverage * len(template) and np.isin(needed, found).all()
+                                and not np.isin(barred, found).any()):
+                            finds.append((license_, matches / len(template), start, end, matches))
+                rows += [(key, *find) for find in best_finds(finds, len(words))]
+            yield pd.DataFrame(rows, columns=["text_key", "license", "coverage", "start", "end"])
 
     keyed = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
     known = templates.where("text is not null").select("license", F.xxhash64("text").alias("template"), "text").distinct()
@@ -112,18 +146,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_coverage: float =
               .agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts")))
     texts = scanned.select("text_key", "text").dropDuplicates(["text_key"])
     statements = known.withColumnRenamed("text", "statement")
-    found = placed.join(texts, "text_key").join(statements, "template").mapInPandas(
-        compare, "text_key long, license string, coverage double, start int, end int, matches int")
-    return best_finds(found)
-
-
-def best_finds(found: DataFrame) -> DataFrame:
-    """Finds without those that overlap a longer one of the same licence in the same text."""
-    by_length = F.reverse(F.array_sort(F.collect_set(F.struct("matches", "coverage", "start", "end"))))
-    apart = "(kept, f) -> case when exists(kept, k -> k.start < f.end and f.start < k.end) then kept else array_append(kept, f) end"
-    return (found.groupBy("text_key", "license").agg(by_length.alias("finds"))
-            .select("text_key", "license", F.expr(f"inline(aggregate(finds, slice(finds, 1, 0), {apart}))"))
-            .select("text_key", "license", "coverage", "start", "end"))
+    candidates = (placed.join(F.broadcast(statements), "template").groupBy("text_key")
+                  .agg(F.collect_list(F.struct("license", "statement", "shifts")).alias("c"))
+                  .select("text_key", "c.license", "c.statement", "c.shifts"))
+    return texts.join(candidates, "text_key").mapInPandas(compare, "text_key long, license string, coverage double, start int, end int")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

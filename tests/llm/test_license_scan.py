@@ -37,6 +37,21 @@ def test_edited_long_text_and_repeats(spark, templates):
     assert min(coverage for _, coverage, *_ in found) > 0.95
 
 
+@pytest.mark.parametrize("notice, license_", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Licensed under CC BY 1.0.", None),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+    ("This work is licensed under the GNU General Public License, version 3 or later.", "GPL-3.0-or-later"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1-only"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0-only"),
+    *((text, name) for name, text in LICENSE_TEXTS if name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "MIT-0", "MPL-2.0", "CC0-1.0")),
+])
+def test_relatives_are_not_mistaken(spark, templates, notice, license_):
+    assert {name for name, *_ in finds(spark, templates, f"{OTHER}\n{notice}\n{OTHER}")} == ({license_} if license_ else set())
+
+
 def test_fingerprints_are_shared_by_five_common_words():
     random = np.random.default_rng(2)
     for _ in range(200):
