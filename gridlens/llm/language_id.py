@@ -27,6 +27,7 @@ LONGEST_GRAM = 4
 GRAM_BITS = 15  # n-grams are hashed to 2^15 places
 BLOCK = 1 << 18  # characters handled at once
 BATCH = 128  # texts in one matrix product
+TELLING = 200  # n-grams, those of about ten words, from which a low score tells that a text is in no learned language
 
 
 def gram_presence(text: str) -> np.ndarray:
@@ -125,8 +126,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.2) -> DataFrame:
-    """``docs`` without the rows whose text has no letter or no language that scores ``least_score``."""
-    return keep_texts(docs, lambda texts: model.predict(texts)[1] >= least_score)
+    """``docs`` without the rows whose text has no letter or no language that scores ``least_score``.
+
+    Scores shrink with the length of a text, so those with fewer than TELLING n-grams only need a letter.
+    """
+    def identified(texts: list[str | None]) -> np.ndarray:
+        found = zip(texts, *model.predict(texts))
+        return np.array([name != UNKNOWN and (score >= least_score or gram_presence(text).sum() < TELLING)
+                         for text, name, score in found], bool)
+
+    return keep_texts(docs, identified)
 
 
 def held_out() -> Column:

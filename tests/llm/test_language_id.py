@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gridlens.llm import language_id
-from gridlens.llm.language_id import document_languages, fit_language_model, gram_presence, predict_languages
+from gridlens.llm.language_id import document_languages, drop_unidentified, fit_language_model, gram_presence, predict_languages
 
 # Made-up sentences, two languages.
 ENGLISH = "the weather was good and the train left when we came {}"
@@ -29,6 +29,13 @@ def test_odd_rows(spark, model):
     assert predict_languages(docs.limit(0), model).count() == 0
 
 
+def test_short_texts_are_kept(spark, model):
+    # Made-up texts; the last two are too foreign and without a letter.
+    texts = ["A.", "Hello", "Guten Morgen", "Zyx", "fresh bread daily", "Привет " + " ".join(chr(0x430 + i * i % 32) * (i % 5 + 1) + chr(0x430 + i % 31) for i in range(99)), "12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_unidentified(docs, model).collect()} == {0, 1, 2, 3, 4}
+
+
 def test_no_labels_means_no_language(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.score) for r in predict_languages(docs, fit_language_model(docs)).collect()] == [("und", 0.0)]
