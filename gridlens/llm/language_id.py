@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,12 +93,17 @@ def fit_ridge(bits: np.ndarray, languages: np.ndarray, landmarks: int, ridge: fl
 def fit_language_model(labelled: DataFrame, sample: int = 4000, landmarks: int = 400, ridge: float = 1.0) -> LanguageModel:
     """A model from documents (doc_id, text, lang) with a known language.
 
-    At most ``sample`` of them are used, chosen by a hash of their id; only their n-gram presence,
-    4 KB each, comes to the driver. Rows without a language or a text are left out, and without any
+    At most ``sample`` of them are used, as many of each language as there are, up to an even share, chosen by
+    a hash of their id; only their n-gram presence, 4 KB each, comes to the driver. Rows without a language or a text are left out, and without any
     row the model knows no language.
     """
     usable = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    # Of a common language only about 2 * sample ids are ranked, those with the smallest hashes.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    ids = usable.select("doc_id", "lang", place.alias("place")).join(F.broadcast(usable.groupBy("lang").count()), "lang")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    ranked = ids.where(F.col("place") * F.col("count") < 2 * sample).withColumn("rank", rank)
+    chosen = ranked.orderBy("rank", "place", "doc_id").limit(sample).select("doc_id").distinct()
 
     def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -41,6 +41,11 @@ def test_no_labels_means_no_language(spark):
     assert [(r.lang_pred, r.score) for r in predict_languages(docs, fit_language_model(docs)).collect()] == [("und", 0.0)]
 
 
+def test_rare_language_is_learned(spark):
+    rows = [(i, ENGLISH.format(i), "en") for i in range(600)] + [(i, GERMAN.format(i), "de") for i in (1000, 1001)]
+    assert fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20).languages == ["de", "en"]
+
+
 def test_long_texts_are_read_whole(monkeypatch):
     text = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(5000))
     whole = gram_presence(text)
