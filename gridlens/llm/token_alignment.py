@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-import struct
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from .inputs import read_corpus, tokenizer_file
 from .storage import stored
@@ -49,11 +49,9 @@ class Alignment(NamedTuple):
     links: bytes  # of each pair
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte that each character of byte-level tokens stands for: printable ones themselves, the others from 256 on."""
-    printable = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+def utf8_length(char: str) -> int:
+    code = ord(char)
+    return 1 if code < 0x80 else 2 if code < 0x800 else 3 if code < 0x10000 else 4
 
 
 class TokenAligner:
@@ -65,61 +63,72 @@ class TokenAligner:
         self.first.no_truncation()
         self.first.no_padding()
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        alphabet = byte_alphabet()
-        self.first_bytes = {i: bytes(map(alphabet.__getitem__, token)) for token, i in self.first.get_vocab(False).items()}
+        self.first_lengths = {i: len(token) for token, i in self.first.get_vocab(False).items()}  # one character for each byte
         pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.second_bytes = {i: bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode() for i, piece in pieces}
+        self.bytes = {i for i, _ in pieces if self.second.is_byte(i)}
+        self.second_bytes = {i: bytes([int(piece[3:5], 16)]) if i in self.bytes else piece.replace(SPACE_SIGN, " ").encode() for i, piece in pieces}
         self.words = WordCache(self.align_words)
 
     @staticmethod
-    def ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
+    def ends(spans: list[tuple[int, int]], lengths: list[int]) -> list[int]:
         """The byte at which each token ends: that of its span if the span is as long as the token."""
         ends, end = [], 0
-        for (start, stop), token in zip(spans, tokens):
-            end = stop if stop - start == len(token) else end + len(token)
+        for (start, stop), length in zip(spans, lengths):
+            end = stop if stop - start == length else end + length
             ends.append(end)
         return ends
 
     def align_words(self, words: list[str]) -> Iterator[tuple[str, Alignment | None]]:
-        """Each word, with a space before it, aligned; None where the tokens of a side don't spell it."""
+        """Each word, with a space before it, aligned; None where the pieces of the second side don't spell it.
+
+        Tokens of the first side always do, since its alphabet holds every byte.
+        """
         encodings = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
         messages = self.second.encode(words, return_type="proto", num_threads=1)
+        spell = self.second_bytes.__getitem__
         for word, encoding, message in zip(words, encodings, messages):
             text = (" " + word).encode()
-            ids, spans = encoding.ids, encoding.offsets
-            if not word.isascii():
-                byte_at = np.cumsum([0, 1, *(len(char.encode()) for char in word)]).tolist()
-                spans = [(byte_at[start], byte_at[stop]) for start, stop in spans]
-            tokens = [self.first_bytes[i] for i in ids]
-            pieces = [(piece.id, (piece.begin + 1, piece.end + 1)) for piece in message.pieces]
-            others = [self.second_bytes[i] for i, _ in pieces]
-            if b"".join(tokens) != text or b"".join(others) != text:
+            first, spans, pieces = encoding.ids, encoding.offsets, message.pieces
+            second = [piece.id for piece in pieces]
+            if b"".join(map(spell, second)) != text:
                 yield word, None
-                continue
-            yield word, self.group(list(zip(ids, self.ends(spans, tokens))), list(zip((i for i, _ in pieces), self.ends([span for _, span in pieces], others))))
+            elif len(text) == len(word) + 1 and self.bytes.isdisjoint(second):
+                yield word, self.group(first, [stop for _, stop in spans], second, [piece.end + 1 for piece in pieces])
+            else:
+                byte_at = [0, *accumulate(map(utf8_length, word), initial=1)]
+                first_ends = self.ends([(byte_at[start], byte_at[stop]) for start, stop in spans], [self.first_lengths[i] for i in first])
+                second_ends = self.ends([(piece.begin + 1, piece.end + 1) for piece in pieces], [len(spell(i)) for i in second])
+                yield word, self.group(first, first_ends, second, second_ends)
 
     @staticmethod
-    def group(first: list[tuple[int, int]], second: list[tuple[int, int]]) -> Alignment:
-        """Groups of tokens, given as (id, end), between the ends that both sides share."""
-        groups, links, taken = [], Counter(), 0
-        left, right = [], []
-        for token, end in first:
-            left.append(token)
-            while taken < len(second) and second[taken][1] <= end:
-                right.append(second[taken][0])
-                taken += 1
-            if taken and second[taken - 1][1] == end:
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                if len(left) == len(right) == 1:
-                    links[left[0] << SIDE | right[0]] += 1
+    def group(first: list[int], first_ends: list[int], second: list[int], second_ends: list[int]) -> Alignment:
+        """Groups of tokens between the ends that both sides share."""
+        groups, pairs, links, n_links, i, j = [], [], [], 0, 0, 0
+        while i < len(first):
+            a, b, end, other = i, j, first_ends[i], second_ends[j]
+            while end != other:
+                if end < other:
+                    i += 1
+                    end = first_ends[i]
                 else:
-                    counts = Counter(right).items()
-                    for a, times in Counter(left).items():
-                        for b, others in counts:
-                            links[a << SIDE | b] += times * others
-                left, right = [], []
-        sizes = struct.pack("<4q", len(first), len(second), len(groups), sum(links.values()))
-        return Alignment(sizes, ";".join(groups), struct.pack(f"<{len(links)}q", *links), struct.pack(f"<{len(links)}q", *links.values()))
+                    j += 1
+                    other = second_ends[j]
+            i, j = i + 1, j + 1
+            if i == a + 1 and j == b + 1:
+                groups.append(f"{first[a]}|{second[b]}")
+                pairs.append(first[a] << SIDE | second[b])
+                links.append(1)
+                n_links += 1
+                continue
+            left, right = first[a:i], second[b:j]
+            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            n_links += len(left) * len(right)
+            counts = Counter(right) if len(right) > 1 else {right[0]: 1}
+            for token, times in Counter(left).items() if len(left) > 1 else ((left[0], 1),):
+                pairs += [token << SIDE | other for other in counts]
+                links += [times * others for others in counts.values()]
+        sizes = array("q", (len(first), len(second), len(groups), n_links)).tobytes()
+        return Alignment(sizes, ";".join(groups), array("q", pairs).tobytes(), array("q", links).tobytes())
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -133,15 +142,15 @@ class TokenAligner:
             known = self.words.load(batch)
             for place, words in batch:
                 found[place] += map(known.__getitem__, words)
-        nothing = Alignment(struct.pack("<4q", 0, 0, 0, 0), "", b"", b"")
+        nothing = Alignment(bytes(32), "", b"", b"")
         return [self.join(words) if words and None not in words else nothing for words in found]
 
     @staticmethod
     def join(words: list[Alignment]) -> Alignment:
         sizes, groups, pairs, links = zip(*words)
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), "<i8"), return_inverse=True)
-        links = np.bincount(place, np.frombuffer(b"".join(links), "<i8")).astype("<i8")
-        return Alignment(np.frombuffer(b"".join(sizes), "<i8").reshape(-1, 4).sum(0).tobytes(), ";".join(groups), pairs.tobytes(), links.tobytes())
+        pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
+        links = np.bincount(place, np.frombuffer(b"".join(links), np.int64)).astype(np.int64)
+        return Alignment(np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 4).sum(0).tobytes(), ";".join(groups), pairs.tobytes(), links.tobytes())
 
 
 @lru_cache(1)
@@ -178,11 +187,11 @@ def count_links(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             lengths = [len(x.pairs) // 8 for x in found]
-            pairs, places, holders = np.unique(np.frombuffer(b"".join(x.pairs for x in found), "<i8"), return_inverse=True, return_counts=True)
+            pairs, places, holders = np.unique(np.frombuffer(b"".join(x.pairs for x in found), np.int64), return_inverse=True, return_counts=True)
             digests = [hashlib.sha256(x.groups.encode()).hexdigest() if x.groups else "" for x in found]
-            links = np.frombuffer(b"".join(x.links for x in found), "<i8")
-            row = [uuid4().hex, ids, b"".join(x.sizes for x in found), digests, np.cumsum(lengths, dtype="<i8").tobytes(),
-                   places.astype("<i4").tobytes(), links.astype("<i4" if links.max(initial=0) < 1 << 31 else "<i8").tobytes(), pairs, holders]
+            links = np.frombuffer(b"".join(x.links for x in found), np.int64)
+            row = [uuid4().hex, ids, b"".join(x.sizes for x in found), digests, np.cumsum(lengths, dtype=np.int64).tobytes(),
+                   places.astype(np.int32).tobytes(), links.astype(np.int32 if links.max(initial=0) < 1 << 31 else np.int64).tobytes(), pairs, holders]
             return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, schema)], schema=schema)
 
         schema = pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("digests", pa.list_(pa.string())),
@@ -204,8 +213,8 @@ def count_links(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 value = {name: batch.column(name)[row] for name in batch.schema.names}
-                sizes = np.frombuffer(value["sizes"].as_py(), "<i8").reshape(-1, 4)
-                ends, places = np.frombuffer(value["ends"].as_py(), "<i8"), np.frombuffer(value["places"].as_py(), "<i4")
+                sizes = np.frombuffer(value["sizes"].as_py(), np.int64).reshape(-1, 4)
+                ends, places = np.frombuffer(value["ends"].as_py(), np.int64), np.frombuffer(value["places"].as_py(), np.int32)
                 links = value["links"].as_py()
                 links = np.frombuffer(links, f"<i{len(links) // max(len(places), 1) or 4}").astype(np.int64)
                 sums = []

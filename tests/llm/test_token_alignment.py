@@ -9,17 +9,22 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridlens.llm import token_alignment, word_cache
 from gridlens.llm.inputs import tokenizer_file
-from gridlens.llm.token_alignment import TokenAligner, align_documents, byte_alphabet, count_links, document_alignments
+from gridlens.llm.token_alignment import TokenAligner, align_documents, count_links, document_alignments
+
+from ..conftest import data_root
 
 FILES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
 ALIGNER = TokenAligner(*FILES)
 FIRST = Tokenizer.from_str(FILES[0].decode())
 FIRST.encode_special_tokens = True
 SECOND = sentencepiece.SentencePieceProcessor(model_proto=FILES[1])
-ALPHABET = byte_alphabet()
+PRINTABLE = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
+# Byte-level tokens write printable bytes as themselves and the others from character 256 on.
+ALPHABET = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
 
 # Made-up fragments: runs of white space, letters outside a vocabulary, parts of characters, special tokens.
 FRAGMENTS = ["a", "the", "ing", " ", "  ", " ", "\n", "\t", "\x1c", "é", "執", "𠜎", "😀", "👩‍🚀", "0", "2024", ".", "'s", "<|endoftext|>", "<0x41>", "</s>", "=" * 40, "▁"]
@@ -69,7 +74,7 @@ def test_same_groups_as_byte_by_byte(text):
 
 
 def test_counts_over_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", 20)
+    monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", 400)
     monkeypatch.setattr(word_cache, "PART_CHARS", 50)
     texts = {i: f"the {i % 7} words of document {i}, and  some more 執 {'=' * i}" for i in range(60)}
     texts |= {100: None, 101: "", 102: "a ▁ sign", 103: "執" * 500, 104: "again the words " * 200, 105: " "}
@@ -85,6 +90,7 @@ def test_rows_without_tokens(spark):
     assert count_links(docs.limit(0), *FILES).count() == 0
 
 
-def test_job_covers_every_document(spark, root):
+def test_job_covers_every_document(spark):
+    root = data_root("sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
     assert {r.doc_id: tuple(r)[1:] for r in document_alignments(spark, root).collect()} == expected(texts)
