@@ -34,8 +34,8 @@ from .text_columns import replace_text
 SPACE_SIGN = "▁"  # stands for a space in the model's pieces
 NORMAL, BYTE = 1, 6  # piece types of the model format
 BPE = 2  # model type
-KNOWN_WORDS = 1 << 17  # in each half of what a worker keeps
-PART_CHARS = 1 << 21  # encoded at once
+KNOWN_WORDS = 1 << 16  # in each half of what a worker keeps
+PART_CHARS = 1 << 20  # encoded at once
 
 
 class Merged(NamedTuple):
@@ -76,8 +76,8 @@ class PieceTransducer:
         # Words in use move on from the older half when the newer one is full.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.edges = lru_cache(None)(self._edges)
-        self.holds = lru_cache(1 << 19)(self._holds)
+        self.edges = lru_cache(1 << 15)(self._edges)
+        self.holds = lru_cache(1 << 16)(self._holds)
 
     def merge(self, text: str) -> list[Merged]:
         """Symbols left of ``text`` when the best merge, leftmost first, is made until none is possible."""

@@ -1,7 +1,7 @@
 """Balanced shards that keep linked documents together.
 
 Balanced label propagation on DataFrames. Documents are linked when they share a link key (by
-default the whole text). They start dealt out evenly. In every round each document looks at how its
+default the whole text). They start dealt out evenly, small groups in one piece. In every round each document looks at how its
 linked documents spread over the shards and asks to move to their main shard. A small table of
 requests between shards then sets quotas: opposite requests swap places, and what remains is paid
 for by unlinked documents that move the other way. Every exchange is one for one, so row counts
@@ -19,14 +19,22 @@ from .inputs import read_corpus
 UNLINKED = -1  # target of documents without links: they go wherever a swap needs them
 
 
-def numbered(rows: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
+def bucket_count(spark: SparkSession) -> int:
+    return max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def numbered(rows: DataFrame, groups: list[str], order: list[str], name: str, together: str | None = None) -> DataFrame:
     """``rows`` with a gapless number from 0 within each group, without sorting a group in one task.
 
     Rows are dealt into buckets, numbered there, and shifted by the counts of earlier buckets. The
-    table of counts has one row per group and bucket and is small for few groups.
+    table of counts has one row per group and bucket and is small for few groups. Rows that share a value of ``together``
+    get neighbouring numbers.
     """
-    buckets = max(16, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    buckets = bucket_count(rows.sparkSession)
+    dealt = F.xxhash64(*order)
+    if together:
+        dealt, order = F.when(F.col(together).isNull(), dealt).otherwise(F.xxhash64(together)), [together, *order]
+    dealt = rows.withColumn("_bucket", F.pmod(dealt, F.lit(buckets)).cast("int"))
     keys = [*groups, "_bucket"]
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = dealt.groupBy(*keys).count().select(*keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_shift"))
@@ -109,8 +117,13 @@ def shard_documents(docs: DataFrame, n_shards: int = 24, link: Column | None = N
                        F.xxhash64(whole_text if link is None else link).alias("hash"),
                        (whole_text if link is None else link).isNotNull().alias("linked"))
     rows = rows.withColumn("link", F.when(F.col("linked"), F.col("hash"))).drop("hash", "linked").checkpoint()
-    placed = numbered(rows, [], ["doc_id", "text_crc32", "size"], "position")
-    placed = placed.withColumn("shard", F.pmod("position", F.lit(n_shards)).cast("int")).checkpoint()
+    # Groups that could fill a bucket are dealt out like single documents, so that no task gets a whole one.
+    n_rows = rows.count()
+    small = (rows.where("link is not null").groupBy("link").count()
+             .where(F.col("count").between(2, max(2, n_rows // (4 * max(n_shards, bucket_count(docs.sparkSession))))))
+             .select("link", F.col("link").alias("piece")))
+    placed = numbered(rows.join(small, "link", "left"), [], ["doc_id", "text_crc32", "size"], "position", "piece").drop("piece")
+    placed = placed.withColumn("shard", F.floor(F.col("position") * n_shards / max(n_rows, 1)).cast("int")).checkpoint()
     for _ in range(rounds):
         placed = exchange(move_requests(placed, n_shards)).checkpoint()
         if placed.where("moved").isEmpty():

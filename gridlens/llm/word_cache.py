@@ -8,7 +8,7 @@ from typing import Generic, TypeVar
 
 Result = TypeVar("Result")
 PART_CHARS = 1 << 20  # of texts handled at once
-KEPT_CHARS = 1 << 20  # of words, in each half of what a worker keeps
+KEPT_CHARS = 1 << 21  # of words, in each half of what a worker keeps
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 

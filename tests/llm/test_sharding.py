@@ -38,6 +38,12 @@ def test_copies_meet_while_sizes_stay_even(spark):
         assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
 
 
+def test_pairs_meet_without_single_texts(spark):
+    rows = shards_of(spark, [f"pair {i // 2}" for i in range(4800)], n_shards=24)
+    check_even(rows, 24, 4800)
+    assert len({(r.doc_id // 2, r.shard) for r in rows}) == 2400
+
+
 def test_group_larger_than_a_shard_fills_few_shards(spark):
     rows = shards_of(spark, ["copy"] * 45 + [f"single {i}" for i in range(75)], n_shards=6)
     check_even(rows, 6, 120)
