@@ -11,6 +11,8 @@ PRICE_TIME_FORMATS = ("dd/MM/yyyy HH:mm", "dd/MM/yyyy HH:mm:ss", "yyyy-MM-dd HH:
 # Accepted layouts of a settlement date, tried in this order.
 SETTLEMENT_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MMM-yyyy")
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -33,7 +35,7 @@ def parse_date(col: Column | str, formats=SETTLEMENT_DATE_FORMATS) -> Column:
 def plain_number(col: Column | str) -> Column:
     """Trimmed text read as a plain decimal; anything else becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c)
+    text = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 

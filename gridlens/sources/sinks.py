@@ -14,11 +14,12 @@ from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import output_dir
 
-DAY = "_day"
+MONTH, ZONE = "_month", "_zone"  # folders of merged tables
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -81,22 +82,25 @@ def _read_all(spark: SparkSession, folders: list[str], like: DataFrame) -> DataF
     return reduce(DataFrame.union, (spark.read.schema(like.schema).parquet(folder).select(*like.columns) for folder in folders))
 
 
-def merge_days(load: DataFrame, path: str, day: Column, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``load`` into a table kept by day and return the whole table.
+def merge_months(load: DataFrame, path: str, time: Column, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``load`` into a table kept by month and zone and return the whole table.
 
-    Only the days of the load are read and written again: ``merge`` gets their stored and new rows
-    together and resolves them. The current table is the newest version of every day.
+    Only the months of the load are read and written again: ``merge`` gets their stored and new rows
+    together and resolves them. The current table is the newest version of every month.
     """
     spark = load.sparkSession
 
     def current() -> dict[str, str]:
-        return {folder.rpartition("=")[2]: folder for version in versions(spark, path) for folder in _matches(spark, f"{version}/{DAY}=*")}
+        return {folder.rpartition("=")[2]: folder for version in versions(spark, path) for folder in _matches(spark, f"{version}/{MONTH}=*")}
 
+    def read(folders: list[str]) -> DataFrame:
+        return spark.read.option("recursiveFileLookup", True).schema(load.schema).parquet(*folders) if folders else load.limit(0)
+
+    month = F.date_trunc("month", time).cast("date")
     stored = current()
-    touched = {str(row[0]) for row in load.select(day.cast("date")).distinct().collect()}
-    rows = load
-    if old := [folder for value, folder in stored.items() if value in touched]:
-        rows = rows.unionByName(spark.read.schema(load.schema).parquet(*old))
-    _write_version(merge(rows).withColumn(DAY, day.cast("date")), path, [DAY])
-    folders = list(current().values())
-    return spark.read.schema(load.schema).parquet(*folders) if folders else load.limit(0)
+    touched = {str(row[0]) for row in load.select(month).distinct().collect()}
+    rows = load.unionByName(read([folder for value, folder in stored.items() if value in touched]))
+    merged = merge(rows).withColumns({MONTH: month, ZONE: F.col("zone")})
+    # Rebalancing puts a zone's month into few files and still splits large ones.
+    _write_version(merged.hint("rebalance", MONTH, ZONE), path, [MONTH, ZONE])
+    return read(list(current().values()))

@@ -57,6 +57,24 @@ def test_regime_clusters(spark, root):
     assert set(out["cluster"]) == set(range(k))
 
 
+@pytest.mark.parametrize("values,clusters", [([3.0] * 50, 1), ([1.0, 5.0] * 25, 2), ([1.0] * 30 + [4.0] * 5 + [9.0] * 2, 3)])
+def test_clusters_of_repeated_rows(spark, tmp_path, values, clusters):
+    rows = spark.createDataFrame([("Z", i, v) for i, v in enumerate(values)], "zone string, h long, price double")
+    rows = rows.selectExpr("zone", "timestamp_seconds(h * 3600) ts", "price", *(f"price {v}" for v in FT.MARKET_VARIABLES[1:]))
+    out = FT.cluster_rows(rows, str(tmp_path / "points")).join(rows, ["zone", "ts"]).collect()
+    assert len(out) == len(values) and len({r.cluster for r in out}) == clusters == out[0].k
+    assert len({(r.price, r.cluster) for r in out}) == clusters
+
+
+def test_every_row_is_nearest_to_its_own_mean(spark, root):
+    out = FT.price_regime_clusters(spark, root, ks=[3], restarts=3).toPandas().merge(FT.market_rows(spark, root).toPandas(), on=["zone", "ts"])
+    for _, zone in out.groupby("zone"):
+        x = zone[list(FT.MARKET_VARIABLES)].to_numpy()
+        x = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+        means = np.array([x[zone["cluster"] == c].mean(0) for c in range(3)])
+        assert (((x[:, None] - means) ** 2).sum(2).argmin(1) == zone["cluster"]).all()
+
+
 def test_silhouette_two_blobs():
     x = np.vstack([np.zeros((5, 2)), np.ones((5, 2)) * 10])
     labels = np.array([0] * 5 + [1] * 5)

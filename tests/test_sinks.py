@@ -48,16 +48,16 @@ def test_outturn_table_keeps_earlier_loads(spark, root, tmp_path):
     merge_in_two_loads(spark, tmp_path, "generation_outturn", rows, outturn_current_upsert, "start_time")
 
 
-def test_merge_writes_only_the_days_of_the_load(spark, root, tmp_path):
+def test_merge_writes_only_the_months_of_the_load(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/weather_hourly.parquet").limit(3000)
     source = str(tmp_path / "weather_hourly.parquet")
     rows.write.parquet(source)
     weather.weather_archive_merge(spark, str(tmp_path))
-    day = rows.agg(F.min(F.to_date("ts"))).first()[0]
-    rows.where(F.to_date("ts") == day).write.mode("overwrite").parquet(f"{tmp_path}/late/weather_hourly.parquet")
+    month = rows.agg(F.min(F.trunc("ts", "month"))).first()[0]
+    rows.where(F.trunc("ts", "month") == month).write.mode("overwrite").parquet(f"{tmp_path}/late/weather_hourly.parquet")
     path = table_location(spark, "weather_archive", str(tmp_path))
-    from gridlens.sources.sinks import merge_days
+    from gridlens.sources.sinks import merge_months
     late = weather.load_weather(spark, f"{tmp_path}/late")
-    merge_days(late, path, F.col("ts"), weather.deduplicate_weather)
+    merge_months(late, path, F.col("ts"), weather.deduplicate_weather)
     last = spark.read.parquet(versions(spark, path)[-1])
-    assert [r[0] for r in last.select("_day").distinct().collect()] == [day]
+    assert [r[0] for r in last.select("_month").distinct().collect()] == [month]

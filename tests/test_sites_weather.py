@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.geodesy import add_osgb36, add_wgs84
 from gridlens.plans import sites as S
+from gridlens.functions.parsing import plain_number
 from gridlens.plans import weather as W
 
 from .conftest import compare_with_sql
@@ -95,7 +96,12 @@ def test_zone_weather_weighting(spark):
 
 
 
-def test_zone_weather_strict_solar(spark):
+def test_numbers_between_any_white_space(spark):
+    texts = spark.createDataFrame([("\t5.5\n",), (" 7 ",), ("5d",), ("1 2",)], "x string")
+    assert [r[0] for r in texts.select(plain_number("x")).collect()] == [5.5, 7.0, None, None]
+
+
+def test_solar_means_need_every_region(spark):
     # Two kept solar regions; region B lacks ghi in the second hour.
     rows = [("Z", "A", "2024-01-01 00:00:00", 100.0), ("Z", "B", "2024-01-01 00:00:00", 300.0),
             ("Z", "A", "2024-01-01 01:00:00", 200.0), ("Z", "B", "2024-01-01 01:00:00", None)]
@@ -109,11 +115,23 @@ def test_zone_weather_strict_solar(spark):
     weights = spark.createDataFrame(
         [("Z", "Solar", "a", 0.25, True), ("Z", "Solar", "b", 0.75, True)],
         "zone string, technology string, region_key string, share double, kept boolean")
-    loose = {r.ts.hour: r.ghi for r in W.zone_weather(clean, weights).collect()}
-    strict = {r.ts.hour: r.ghi for r in W.zone_weather(clean, weights, strict_solar=True).collect()}
-    assert math.isclose(loose[0], 250.0) and math.isclose(strict[0], 250.0)
-    assert math.isclose(loose[1], 200.0)
-    assert strict[1] is None
+    weights = weights.union(spark.createDataFrame([("Z", "Solar", "without weather", 0.5, True)], weights.schema))
+    means = {r.ts.hour: r.ghi for r in W.zone_weather(clean, weights).collect()}
+    assert math.isclose(means[0], 250.0) and means[1] is None
+
+
+def test_solar_values_are_checked_and_filled(spark):
+    # Made-up readings of one location: out of range, the sign for a missing value, and a gap of two hours.
+    ghi = [0.0, 100.0, -5.0, 999.0, 400.0, 1500.0, 1600.0]
+    rows = [(1, "Z", "A", h, x, 50.0, 10.0, 20.0) for h, x in enumerate(ghi)] + [(2, "Z", "Elsewhere", 0, 1.0, 1.0, 1.0, 1.0)]
+    weather = spark.createDataFrame(rows, "location_id long, zone string, region string, h int, ghi double, dni double, cloud_cover double, temperature double")
+    weather = weather.selectExpr("*", "timestamp_micros(h * 3600000000L) ts", *(f"double(null) {v}" for v in W.WIND_VARIABLES))
+    weights = spark.createDataFrame([("Z", "Solar", "a", 1.0, True)], "zone string, technology string, region_key string, share double, kept boolean")
+    out = W.zone_solar(W.clean_solar(weather), weights).orderBy("ts").collect()
+    assert [r.ghi for r in out] == [0.0, 100.0, 200.0, 300.0, 400.0, 1500.0, 1500.0]
+    assert [(r.n_invalid, r.n_filled) for r in out] == [(0, 0), (0, 0), (1, 1), (1, 1), (0, 0), (0, 0), (1, 1)]
+    assert [r.n_suspicious for r in out] == [0, 0, 0, 0, 0, 1, 0]
+
 
 def test_interpolation_limit(spark):
     from gridlens.operators.series import interpolate_linear
