@@ -226,7 +226,8 @@ def digest_encodings(docs: DataFrame, tokenizer: bytes) -> DataFrame:
         return [pa.array(map(len, ids), pa.int64()), pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
                 pa.array([hashlib.sha256(compiled.decode(x).encode()).hexdigest() for x in ids], pa.string())]
 
-    return replace_text(docs, {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}, digest)
+    return replace_text(docs, {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}, digest,
+                        lambda: encoder(tokenizer).words.forget())
 
 
 def document_encodings(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -79,6 +79,12 @@ class PieceTransducer:
         self.edges = lru_cache(1 << 15)(self._edges)
         self.holds = lru_cache(1 << 16)(self._holds)
 
+    def forget(self) -> None:
+        """Let go of all words and pairs seen so far."""
+        self.known, self.older = {}, {}
+        self.edges.cache_clear()
+        self.holds.cache_clear()
+
     def merge(self, text: str) -> list[Merged]:
         """Symbols left of ``text`` when the best merge, leftmost first, is made until none is possible."""
         symbols = [Merged(c, np.inf) for c in text]
@@ -208,7 +214,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         same = [compiled.decode(x.tolist()) == text for x, text in zip(ids, texts)]
         return [pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(same, pa.bool_())]
 
-    return replace_text(docs, {"n_tokens": T.IntegerType(), "token_ids": T.ArrayType(T.IntegerType()), "round_trip": T.BooleanType()}, encode)
+    return replace_text(docs, {"n_tokens": T.IntegerType(), "token_ids": T.ArrayType(T.IntegerType()), "round_trip": T.BooleanType()}, encode,
+                        lambda: transducer(model).forget())
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:

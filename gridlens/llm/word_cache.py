@@ -41,6 +41,9 @@ class WordCache(Generic[Result]):
         self.older: dict[str, Result] = {}
         self.chars = 0
 
+    def forget(self) -> None:
+        self.newer, self.older, self.chars = {}, {}, 0
+
     def load(self, batch: list[tuple[int, list[str]]]) -> dict[str, Result]:
         """A table that holds at least the results of the words of ``batch``."""
         if self.chars > KEPT_CHARS:
