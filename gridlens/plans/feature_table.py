@@ -4,7 +4,7 @@ rolling and calendar features per zone.
 
 One lazy plan of equi-joins on (zone, hour), per-zone windows and
 projections; the only fitted pieces are the wind and solar estimates, solved per zone from Gram
-matrices, each hour by a model that has not seen its part of the history.
+matrices, each hour by a model that has seen earlier hours only.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ CARBON_FACTOR = 0.5
 def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5) -> DataFrame:
     """(zone, ts, wind_predicted_mw, solar_predicted_mw) from zone weather.
 
-    Ridge models map weather to wind and solar outturn. A zone's hours are cut into ``folds`` stretches of time,
-    and each is estimated by a model fitted on the others. Weather variables a zone lacks are imputed with their
-    fitted mean. Zones without outturn have no estimate.
+    Ridge models map weather to wind and solar outturn. A zone's hours are cut into stretches of time,
+    and each of the last ``folds`` is estimated by a model fitted on all earlier ones, so later outturn changes no estimate.
+    The first stretch has none. Weather variables a zone lacks are imputed with their fitted mean.
     """
     cal = calendar_columns()
     rows = weather.join(outturn, ["zone", "ts"], "left").withColumns({
@@ -50,13 +50,13 @@ def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5)
         "hour_sin": cal["hour_sin"], "hour_cos": cal["hour_cos"]})
     w = Window.partitionBy("zone").orderBy("ts")
     rows = rows.withColumns({"_pos": F.row_number().over(w), "_n": F.count("*").over(Window.partitionBy("zone"))})
-    own = F.floor((F.col("_pos") - 1) * folds / F.col("_n")).cast("int")
-    rows = rows.withColumn("_own", own).withColumn("_fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-    others = F.col("_own") != F.col("_fold")
-    rows = ridge_fit_predict(rows, ["zone", "_fold"], WIND_ESTIMATE_INPUTS, "wind_mw", others, name="_wind")
-    rows = ridge_fit_predict(rows, ["zone", "_fold"], SOLAR_ESTIMATE_INPUTS, "solar_mw", others, name="_solar")
+    own = F.floor((F.col("_pos") - 1) * (folds + 1) / F.col("_n")).cast("int")
+    rows = rows.withColumn("_own", own).withColumn("_fold", F.explode(F.sequence(F.greatest("_own", F.lit(1)), F.lit(folds))))
+    earlier = F.col("_own") < F.col("_fold")
+    rows = ridge_fit_predict(rows, ["zone", "_fold"], WIND_ESTIMATE_INPUTS, "wind_mw", earlier, name="_wind")
+    rows = ridge_fit_predict(rows, ["zone", "_fold"], SOLAR_ESTIMATE_INPUTS, "solar_mw", earlier, name="_solar")
     estimate = lambda c: F.when(F.col(c).isNotNull(), F.greatest(F.col(c), F.lit(0.0)))
-    return rows.where(~others).select("zone", "ts", estimate("_wind").alias("wind_predicted_mw"),
+    return rows.where(~earlier).select("zone", "ts", estimate("_wind").alias("wind_predicted_mw"),
                                       estimate("_solar").alias("solar_predicted_mw"))
 
 

@@ -38,8 +38,8 @@ def test_demand_is_the_day_ahead_series(spark, root):
     assert joined.where("abs(demand_mw - demand_forecast_mw) > 1e-9").count() == 0
 
 
-def test_estimates_are_out_of_fold_and_missing_without_outturn(spark):
-    # Made-up weather of two zones; only one has outturn, and its last fifth breaks the pattern.
+def test_estimates_know_only_earlier_outturn(spark):
+    # Made-up weather of two zones; only one has outturn, and its last hours break the pattern.
     hours = [datetime(2024, 1, 1) + timedelta(hours=i) for i in range(500)]
     names = ["wind_speed_100m", "wind_speed_10m", "wind_gusts", "wind_direction", "ghi", "dni", "cloud_cover", "temperature"]
     weather = spark.createDataFrame([(z, t, float(i % 17), 1.0, 1.0, 90.0, float(i % 24), 0.0, 0.0, 5.0) for z in "AB" for i, t in enumerate(hours)],
@@ -47,6 +47,7 @@ def test_estimates_are_out_of_fold_and_missing_without_outturn(spark):
     outturn = spark.createDataFrame([("A", t, 10.0 * (i % 17) if i < 400 else 9999.0, float(i % 24)) for i, t in enumerate(hours)],
                                     "zone string, ts timestamp, wind_mw double, solar_mw double")
     rows = FT.generation_estimates(weather, outturn).toPandas()
-    assert len(rows) == 1000 and rows[rows.zone == "B"][["wind_predicted_mw", "solar_predicted_mw"]].isna().all(axis=None)
-    last = rows[(rows.zone == "A") & (rows.ts >= hours[400])].sort_values("ts")
-    assert abs(last["wind_predicted_mw"].to_numpy() - [10.0 * (i % 17) for i in range(400, 500)]).max() < 20
+    assert len(rows) == 832 and rows.ts.min() == hours[84] and rows[rows.zone == "B"][["wind_predicted_mw", "solar_predicted_mw"]].isna().all(axis=None)
+    known = rows[rows.zone == "A"].sort_values("ts")
+    # The last stretch starts at hour 417; the one before it holds the first odd hours, which its own estimates don't know.
+    assert abs(known["wind_predicted_mw"].to_numpy()[:333] - [10.0 * (i % 17) for i in range(84, 417)]).max() < 20
