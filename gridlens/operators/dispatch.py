@@ -34,42 +34,61 @@ def energy_levels(power: float, energy: float, efficiency: float, hours: int = 2
     return np.unique(np.round(cand, 9))
 
 
-def _transitions(levels: np.ndarray, power: float, efficiency: float):
-    root = np.sqrt(efficiency)
-    delta = levels[None, :] - levels[:, None]
-    charge = np.where(delta > 0, delta / root, 0.0)
-    discharge = np.where(delta < 0, -delta * root, 0.0)
-    feasible = (charge <= power + 1e-7) & (discharge <= power + 1e-7)
-    return np.minimum(charge, power), np.minimum(discharge, power), feasible
+class RangeMaximum:
+    """Largest of the rows ``first[j]`` to ``last[j]`` of a table, for every j.
+
+    Two overlapping runs of 2^k rows cover each range; the maxima of such runs come from those half as long.
+    """
+
+    def __init__(self, first: np.ndarray, last: np.ndarray) -> None:
+        ranks = np.frexp(last - first + 1)[1] - 1
+        self.steps = []
+        for rank in range(ranks.max() + 1):
+            fits = np.flatnonzero(ranks == rank)
+            self.steps.append((fits, first[fits], last[fits] + 1 - (1 << rank)))
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        out, runs = np.empty_like(values), values
+        for rank, (fits, head, tail) in enumerate(self.steps):
+            if rank:
+                runs = np.maximum(runs[:-(1 << rank - 1)], runs[1 << rank - 1:])
+            if len(fits):
+                out[fits] = np.maximum(runs[head], runs[tail])
+        return out
 
 
 def dispatch_days(signal: np.ndarray, power: float, energy: float, efficiency: float,
                   wear: float) -> tuple[np.ndarray, np.ndarray]:
-    """Optimal (charge, discharge) in MW for each day (rows) and hour (columns) of ``signal``."""
+    """Optimal (charge, discharge) in MW for each day (rows) and hour (columns) of ``signal``.
+
+    The levels that an hour can start from to reach another are neighbours, and its cash flow is linear in the energy
+    moved, so the best start is a maximum over a range of levels. Starts are looked up only on the way back.
+    """
     signal = np.asarray(signal, dtype=float)
     days, hours = signal.shape
     levels = energy_levels(power, energy, efficiency, hours)
-    charge, discharge, feasible = _transitions(levels, power, efficiency)
-    n = len(levels)
-    net = discharge - charge
-    through = charge + discharge
-    penalty = np.where(feasible, -(wear + _THROUGHPUT_TIE) * through, -np.inf)
-    value = np.full((days, n), -np.inf)
-    value[:, 0] = 0.0
-    back = np.zeros((hours, days, n), dtype=np.int32)
+    root, own = np.sqrt(efficiency), np.arange(len(levels))
+    lowest = np.searchsorted(levels, levels - (power + 1e-7) * root)  # to charge from
+    highest = np.searchsorted(levels, levels + (power + 1e-7) / root, side="right") - 1  # to discharge from
+    best_charge, best_discharge = RangeMaximum(lowest, own), RangeMaximum(own, highest)
+    cost = wear + _THROUGHPUT_TIE
+    value = np.full((hours + 1, len(levels), days), -np.inf)
+    value[0, 0] = 0.0
     for t in range(hours):
-        cand = value[:, :, None] + signal[:, t, None, None] * net[None, :, :] + penalty[None, :, :]
-        back[t] = cand.argmax(axis=1)
-        value = cand.max(axis=1)
-    state = value.argmax(axis=1)
-    c_out = np.zeros((days, hours))
-    d_out = np.zeros((days, hours))
+        paid, earned = np.outer(levels / root, signal[:, t] + cost), np.outer(levels * root, signal[:, t] - cost)
+        value[t + 1] = np.maximum(best_charge(value[t] + paid) - paid, best_discharge(value[t] + earned) - earned)
+    state = value[hours].argmax(axis=0)
+    c_out, d_out = np.zeros((days, hours)), np.zeros((days, hours))
     rows = np.arange(days)
     for t in range(hours - 1, -1, -1):
-        prev = back[t, rows, state]
-        c_out[:, t] = charge[prev, state]
-        d_out[:, t] = discharge[prev, state]
-        state = prev
+        delta = levels[state] - levels[:, None]
+        charge, discharge = np.maximum(delta, 0.0) / root, np.maximum(-delta, 0.0) * root
+        reached = (own[:, None] >= lowest[state]) & (own[:, None] <= highest[state])
+        gain = signal[:, t] * (discharge - charge) - cost * (charge + discharge)
+        before = np.where(reached, value[t] + gain, -np.inf).argmax(axis=0)
+        c_out[:, t] = np.minimum(charge[before, rows], power)
+        d_out[:, t] = np.minimum(discharge[before, rows], power)
+        state = before
     return c_out, d_out
 
 

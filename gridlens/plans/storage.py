@@ -3,7 +3,7 @@ forecast, settled at actual prices, against perfect foresight.
 
 Complete days are assembled per (zone, strategy, day) as 24-hour arrays and
 joined to the zone's assets; the dispatch program runs per group of days
-with numpy (days are independent, so groups are split by month to spread
+with numpy (days are independent, so groups are split by year to spread
 the work), and every summary is a Spark aggregation over daily results.
 """
 
@@ -22,8 +22,10 @@ from .market import latest_forecasts, load_hourly_prices
 PERFECT_FORESIGHT = "perfect_foresight"
 HOURS = 24
 
+DAILY_COLUMNS = ("zone", "asset_id", "strategy", "day", "charge_mw", "discharge_mw", "profit", "volume_mwh")
 SCHEDULE_SCHEMA = ("zone string, asset_id long, strategy string, day date, charge_mw array<double>, "
-                   "discharge_mw array<double>, profit double, volume_mwh double")
+                   "discharge_mw array<double>, profit double, volume_mwh double, stored_mwh array<double>, "
+                   "signal array<double>, actual array<double>, wear_cost_eur_mwh double")
 
 
 def complete_days(spark: SparkSession, root: str) -> DataFrame:
@@ -50,23 +52,30 @@ def _dispatch_group(pdf: pd.DataFrame) -> pd.DataFrame:
     actual = np.vstack(pdf["actual"].to_numpy())
     charge, discharge = dispatch_days(signal, power, energy, eta, wear)
     profit = settle(actual, charge, discharge, wear)
+    stored = np.cumsum(charge * np.sqrt(eta) - discharge / np.sqrt(eta), axis=1).clip(0.0, energy)  # rounding must not leave the limits
     return pd.DataFrame({
         "zone": pdf["zone"].to_numpy(), "asset_id": pdf["asset_id"].to_numpy(), "strategy": pdf["strategy"].to_numpy(),
         "day": pdf["day"].to_numpy(), "charge_mw": list(charge), "discharge_mw": list(discharge),
-        "profit": profit, "volume_mwh": discharge.sum(axis=1)})
+        "profit": profit, "volume_mwh": discharge.sum(axis=1), "stored_mwh": list(stored),
+        "signal": pdf["signal"].to_numpy(), "actual": pdf["actual"].to_numpy(), "wear_cost_eur_mwh": wear})
 
 
 def daily_schedules(days: DataFrame, assets: DataFrame) -> DataFrame:
-    """Optimal hourly schedule, daily profit at actual prices and discharged volume per asset."""
+    """Optimal hourly schedule, daily profit at actual prices and discharged volume per asset, with the prices behind them."""
     work = days.join(assets.select("zone", "asset_id", "power_mw", "energy_mwh", "round_trip_efficiency",
                                    "wear_cost_eur_mwh"), "zone")
-    work = work.withColumn("_month", F.trunc("day", "month"))
-    return work.groupBy("zone", "asset_id", "strategy", "_month").applyInPandas(_dispatch_group, SCHEDULE_SCHEMA)
+    return work.groupBy("zone", "asset_id", "strategy", F.year("day")).applyInPandas(_dispatch_group, SCHEDULE_SCHEMA)
 
 
 def load_daily(spark: SparkSession, root: str) -> DataFrame:
     assets = read_table(spark, root, "storage_assets")
-    return daily_schedules(complete_days(spark, root), assets)
+    return daily_schedules(complete_days(spark, root), assets).select(*DAILY_COLUMNS)
+
+
+def store_daily_value(daily: DataFrame, root: str) -> DataFrame:
+    """Store the profit and volume of each day and return the stored rows, so that no schedule is computed twice."""
+    return write_table(daily.select("zone", "asset_id", "strategy", "day", "profit", "volume_mwh"),
+                       table_location(daily.sparkSession, "storage_daily_value", root))
 
 
 def value_summary(daily: DataFrame) -> DataFrame:
@@ -91,28 +100,22 @@ def storage_value_backtest(spark: SparkSession, root: str) -> DataFrame:
     """
     daily = load_daily(spark, root)
     stored = write_table(daily, table_location(spark, "storage_schedules", root))
-    write_table(stored.select("zone", "asset_id", "strategy", "day", "profit", "volume_mwh"),
-                table_location(spark, "storage_daily_value", root))
+    store_daily_value(stored, root)
     return value_summary(stored)
 
 
 def schedule_hours(days: DataFrame, assets: DataFrame) -> DataFrame:
     """Every hour of every optimal schedule, with stored energy and cash flow at planned and actual prices."""
-    hours = F.posexplode(F.arrays_zip("signal", "actual", "charge_mw", "discharge_mw")).alias("hour", "h")
-    rows = (daily_schedules(days, assets).join(days, ["zone", "strategy", "day"])
-            .join(assets.select("asset_id", "energy_mwh", "round_trip_efficiency", "wear_cost_eur_mwh"), "asset_id")
-            .select("*", hours).withColumns({
-                "ts": F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp")),
-                "c": F.col("h.charge_mw"), "d": F.col("h.discharge_mw"), "root": F.sqrt("round_trip_efficiency")}))
-    so_far = Window.partitionBy("asset_id", "strategy", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    stored = F.sum(F.col("c") * F.col("root") - F.col("d") / F.col("root")).over(so_far)
-    wear = F.col("wear_cost_eur_mwh") * (F.col("c") + F.col("d"))
+    hours = F.posexplode(F.arrays_zip("signal", "actual", "charge_mw", "discharge_mw", "stored_mwh")).alias("hour", "h")
+    rows = daily_schedules(days, assets).select("zone", "asset_id", "strategy", "day", "wear_cost_eur_mwh", hours)
+    charge, discharge = F.col("h.charge_mw"), F.col("h.discharge_mw")
+    wear = F.col("wear_cost_eur_mwh") * (charge + discharge)
     return rows.select(
-        "zone", "asset_id", "strategy", "ts", F.col("h.signal").alias("signal_price"), F.col("h.actual").alias("actual_price"),
-        F.col("c").alias("charge_mw"), F.col("d").alias("discharge_mw"),
-        F.greatest(F.lit(0.0), F.least(stored, "energy_mwh")).alias("stored_mwh"),  # rounding must not leave the limits
-        (F.col("h.signal") * (F.col("d") - F.col("c")) - wear).alias("planned_eur"),
-        (F.col("h.actual") * (F.col("d") - F.col("c")) - wear).alias("settled_eur"))
+        "zone", "asset_id", "strategy", F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp")).alias("ts"),
+        F.col("h.signal").alias("signal_price"), F.col("h.actual").alias("actual_price"),
+        charge.alias("charge_mw"), discharge.alias("discharge_mw"), F.col("h.stored_mwh").alias("stored_mwh"),
+        (F.col("h.signal") * (discharge - charge) - wear).alias("planned_eur"),
+        (F.col("h.actual") * (discharge - charge) - wear).alias("settled_eur"))
 
 
 def storage_schedule_detail(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Battery dispatch and storage value backtest."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -95,3 +96,13 @@ def test_schedule_hours_keep_their_laws(spark, root):
         daily = own.groupby(["strategy", "day"])[["planned_eur", "settled_eur"]].sum().unstack("strategy")
         assert daily["planned_eur"].min().min() > -1e-6
         assert (daily["settled_eur"].sub(daily["settled_eur"]["perfect_foresight"], axis=0).max() < 1e-6).all()
+
+
+def test_many_levels_need_little_memory():
+    prices = np.random.default_rng(5).normal(60, 40, (366, 24))
+    assert len(energy_levels(30, 200, 0.83)) > 150
+    tracemalloc.start()
+    charge, discharge = dispatch_days(prices, 30, 200, 0.83, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6 and settle(prices, charge, discharge, 0.1).min() >= 0
