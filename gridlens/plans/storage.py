@@ -127,8 +127,11 @@ def storage_schedule_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_storage_value(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly profit and captured share per zone, asset and strategy; empty months are zero."""
-    daily = load_daily(spark, root).select("zone", "asset_id", "strategy", "day", "profit")
+    """Monthly profit and captured share per zone, asset and strategy; empty months are zero.
+
+    Writes the daily profit table, from which the months are added up.
+    """
+    daily = store_daily_value(load_daily(spark, root), root)
     keys = ["zone", "asset_id", "day"]
     pf = daily.where(F.col("strategy") == PERFECT_FORESIGHT).select(*keys, F.col("profit").alias("_pf"))
     j = daily.join(pf, keys, "left").withColumn("month", F.trunc("day", "month"))

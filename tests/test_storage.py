@@ -106,3 +106,8 @@ def test_many_levels_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 64e6 and settle(prices, charge, discharge, 0.1).min() >= 0
+
+
+def test_monthly_values_come_from_stored_days(spark, root):
+    plan = ST.monthly_storage_value(spark, root)._jdf.queryExecution().toString()
+    assert "storage_daily_value" in plan and "FlatMapGroupsInPandas" not in plan
