@@ -1,6 +1,7 @@
 """Market driver features, correlations, PCA and regime clustering."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -79,3 +80,12 @@ def test_silhouette_two_blobs():
     x = np.vstack([np.zeros((5, 2)), np.ones((5, 2)) * 10])
     labels = np.array([0] * 5 + [1] * 5)
     assert FT.silhouette(x, labels) == pytest.approx(1.0)
+
+
+def test_silhouette_needs_memory_for_distances_only():
+    points = np.random.default_rng(4).normal(size=(3000, 6))
+    tracemalloc.start()
+    score = FT.silhouette(points, (points[:, 0] > 0).astype(int))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and 0 < score < 1
