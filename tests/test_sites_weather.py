@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.functions.geodesy import add_osgb36, add_wgs84
+from gridlens.operators.series import spread_series
 from gridlens.plans import sites as S
 from gridlens.functions.parsing import plain_number
 from gridlens.plans import weather as W
@@ -166,3 +167,14 @@ def test_integrity_of_a_series_with_uneven_steps(spark, root, tmp_path):
     row = W.series_integrity_profile(spark, str(tmp_path)).first()
     assert [int(t) for t in spark.createDataFrame([row]).selectExpr("transform(first_missing, t -> hour(t)) h").first().h] == [1, 2, 3, 4]
     assert (row.min_step_h, row.max_step_h, row.n_irregular_steps) == (1.5, 3.5, 2)
+
+
+def test_weather_is_shuffled_by_location_only(spark, root):
+    cleaned = W.clean_weather(W.load_weather(spark, root))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_tasks_grow_with_the_rows_of_a_table(spark):
+    rows = spark.range(1000).selectExpr("id % 100 as location_id")
+    assert spread_series(rows, ["location_id"], rows=50).rdd.getNumPartitions() == 21
