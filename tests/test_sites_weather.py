@@ -178,3 +178,8 @@ def test_weather_is_shuffled_by_location_only(spark, root):
 def test_tasks_grow_with_the_rows_of_a_table(spark):
     rows = spark.range(1000).selectExpr("id % 100 as location_id")
     assert spread_series(rows, ["location_id"], rows=50).rdd.getNumPartitions() == 21
+
+
+def test_quality_report_sorts_by_location(spark, root):
+    plan = W.weather_qc(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") > 0
