@@ -183,3 +183,12 @@ def test_tasks_grow_with_the_rows_of_a_table(spark):
 def test_quality_report_sorts_by_location(spark, root):
     plan = W.weather_qc(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") > 0
+
+
+def test_zone_weather_is_shuffled_once_after_cleaning(spark, root):
+    clean = W.load_weather(spark, root).limit(0).selectExpr("*", *(f"false {v}_suspicious" for v in W.WIND_VARIABLES))
+    clean = spark.createDataFrame([], clean.schema)
+    weights = spark.createDataFrame([], "zone string, technology string, region_key string, share double, kept boolean")
+    plan = W.zone_weather(clean, weights, 3)._jdf.queryExecution().executedPlan().toString()
+    # The other one gathers the weights of the regions.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Exchange hashpartitioning(zone#" in plan and "SortMergeJoin" not in plan
