@@ -36,12 +36,13 @@ SOLAR_ESTIMATE_INPUTS = ("ghi", "dni", "cloud_cover", "temperature", "hour_sin",
 CARBON_FACTOR = 0.5
 
 
-def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5) -> DataFrame:
+def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5, path: str | None = None) -> DataFrame:
     """(zone, ts, wind_predicted_mw, solar_predicted_mw) from zone weather.
 
     Ridge models map weather to wind and solar outturn. A zone's hours are cut into stretches of time,
     and each of the last ``folds`` is estimated by a model fitted on all earlier ones, so later outturn changes no estimate.
     The first stretch has none. Weather variables a zone lacks are imputed with their fitted mean.
+    The models read the hours five times; with a ``path`` they are stored there instead of joined and sorted each time.
     """
     cal = calendar_columns()
     rows = weather.join(outturn, ["zone", "ts"], "left").withColumns({
@@ -51,7 +52,9 @@ def generation_estimates(weather: DataFrame, outturn: DataFrame, folds: int = 5)
     w = Window.partitionBy("zone").orderBy("ts")
     rows = rows.withColumns({"_pos": F.row_number().over(w), "_n": F.count("*").over(Window.partitionBy("zone"))})
     own = F.floor((F.col("_pos") - 1) * (folds + 1) / F.col("_n")).cast("int")
-    rows = rows.withColumn("_own", own).withColumn("_fold", F.explode(F.sequence(F.greatest("_own", F.lit(1)), F.lit(folds))))
+    rows = rows.withColumn("_own", own).select("zone", "ts", "wind_mw", "solar_mw", "_own", *dict.fromkeys(WIND_ESTIMATE_INPUTS + SOLAR_ESTIMATE_INPUTS))
+    rows = write_table(rows, path) if path else rows
+    rows = rows.withColumn("_fold", F.explode(F.sequence(F.greatest("_own", F.lit(1)), F.lit(folds))))
     earlier = F.col("_own") < F.col("_fold")
     rows = ridge_fit_predict(rows, ["zone", "_fold"], WIND_ESTIMATE_INPUTS, "wind_mw", earlier, name="_wind")
     rows = ridge_fit_predict(rows, ["zone", "_fold"], SOLAR_ESTIMATE_INPUTS, "solar_mw", earlier, name="_solar")
@@ -67,7 +70,8 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     # Zone weather and the fitted estimates are written once: both are read by several
     # stages of this plan, and a stored table cuts their long lineage.
     weather = write_table(load_zone_weather(spark, root), table_location(spark, "zone_weather", root))
-    estimates = write_table(generation_estimates(weather, load_renewables_hourly(spark, root)),
+    hours = table_location(spark, "generation_hours", root)
+    estimates = write_table(generation_estimates(weather, load_renewables_hourly(spark, root), path=hours),
                             table_location(spark, "generation_estimates", root))
     fuel = fuel_columns(load_fuel_hourly(spark, root)).withColumnRenamed("carbon_price", "co2_price")
     aligned = prices.join(demand, ["zone", "ts"]).join(estimates, ["zone", "ts"]).join(fuel, "ts")

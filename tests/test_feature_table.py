@@ -51,3 +51,12 @@ def test_estimates_know_only_earlier_outturn(spark):
     known = rows[rows.zone == "A"].sort_values("ts")
     # The last stretch starts at hour 417; the one before it holds the first odd hours, which its own estimates don't know.
     assert abs(known["wind_predicted_mw"].to_numpy()[:333] - [10.0 * (i % 17) for i in range(84, 417)]).max() < 20
+
+
+def test_stored_hours_are_not_sorted_again(spark, tmp_path):
+    weather = spark.createDataFrame([], "zone string, ts timestamp, " + ", ".join(
+        f"{n} double" for n in ("wind_speed_100m", "wind_speed_10m", "wind_gusts", "wind_direction", "ghi", "dni", "cloud_cover", "temperature")))
+    outturn = spark.createDataFrame([], "zone string, ts timestamp, wind_mw double, solar_mw double")
+    found = FT.generation_estimates(weather, outturn, path=str(tmp_path / "hours"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan and found.isEmpty()
