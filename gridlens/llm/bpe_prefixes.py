@@ -15,7 +15,6 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ WORD_END = " "  # never a symbol itself, since byte-level words hold no spaces
 # White space of the tokenizer is that of Python without four control characters.
 SEPARATORS = re.compile(r"[^\S\x1c-\x1f]+")
 CONTROLS = re.compile(r"[\x1c-\x1f]")
+KEPT_ARCS = 1 << 18  # of an automaton, those found on the way included
 
 
 class SuffixAutomaton:
@@ -63,9 +63,13 @@ class SuffixAutomaton:
 
     def step(self, state: int, char: str) -> int:
         arcs = self.arcs
+        start = state
         while (state, char) not in arcs and state:
             state = self.fallbacks[state]
-        return arcs.get((state, char), 0)
+        found = arcs.get((state, char), 0)
+        if len(arcs) < KEPT_ARCS:
+            arcs[start, char] = found  # the next word that comes by goes there at once
+        return found
 
 
 class PrefixEncoder:
@@ -114,6 +118,11 @@ class PrefixEncoder:
         self.automaton = SuffixAutomaton(texts)
         self.compatible = lru_cache(1 << 17)(lambda left, right: self.joined_at(left, right) == inf)
         self.words = WordCache(self.word_ids)
+        self.pieces = WordCache(lambda pieces: self.paths(set(pieces)).items())  # words differ more often than their pieces
+
+    def forget(self) -> None:
+        self.words.forget()
+        self.pieces.forget()
 
     def joined_at(self, left: int, right: int) -> float:
         """Rank of the first merge across the border of two neighbouring tokens; infinite where none reaches across.
@@ -139,11 +148,16 @@ class PrefixEncoder:
         found, last, states, before = {}, [None], [0], ""  # last token and state of the automaton by prefix
         for text in sorted(texts):
             whole = text + self.word_end
-            shared = len(commonprefix((before, whole)))
+            shared = 0
+            for old, new in zip(before, whole):
+                if old != new:
+                    break
+                shared += 1
             del last[shared + 1:], states[shared + 1:]
             state = states[-1]
             for end, char in enumerate(whole[shared:], shared + 1):
-                state = arcs.get((state, char)) or step(state, char)
+                following = arcs.get((state, char))
+                state = step(state, char) if following is None else following
                 states.append(state)
                 for token in endings[state]:
                     left = last[end - sizes[token]]
@@ -160,23 +174,27 @@ class PrefixEncoder:
             before = whole
         return found
 
-    def word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of each word without white space, as packed 32-bit integers."""
-        parts = {word: self.special.split(word) for word in words}
-        plain = [part for word in words for part in parts[word] if part and part not in self.added]
-        joined = " ".join(plain)
+    def plain_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word without white space and special tokens, as packed 32-bit integers."""
+        joined = " ".join(words)
         if self.library.normalizer:
             joined = self.library.normalizer.normalize_str(joined)
-        ends = np.cumsum([len(part) + 1 for part in joined.split(" ")])
+        ends = np.cumsum([len(word) + 1 for word in joined.split(" ")])
         pieces = self.library.pre_tokenizer.pre_tokenize_str(joined)
-        ids = self.paths({piece for piece, _ in pieces})
-        owners = np.searchsorted(ends, [start for _, (start, _) in pieces], "right").tolist()
-        encoded = [[] for _ in plain]
-        for owner, (piece, _) in zip(owners, pieces):
-            encoded[owner].append(ids[piece])
-        following = iter(encoded)
+        ids = self.pieces.load([(0, [piece for piece, _ in pieces])])
+        encoded = [ids[piece] for piece, _ in pieces]
+        borders = np.searchsorted([start for _, (start, _) in pieces], ends).tolist()
+        return [encoded[start] if end == start + 1 else b"".join(encoded[start:end]) for start, end, _ in zip([0, *borders], borders, words)]
+
+    def word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of each word without white space, as packed 32-bit integers."""
+        if not self.special.search(" ".join(words)):
+            yield from zip(words, self.plain_ids(words))
+            return
+        parts = {word: self.special.split(word) for word in words}
+        following = iter(self.plain_ids([part for word in words for part in parts[word] if part and part not in self.added]))
         for word in words:
-            yield word, b"".join(struct.pack("<I", self.added[part]) if part in self.added else b"".join(next(following))
+            yield word, b"".join(struct.pack("<I", self.added[part]) if part in self.added else next(following)
                                  for part in parts[word] if part)
 
     def split(self, text: str) -> list[str]:
@@ -227,7 +245,7 @@ def digest_encodings(docs: DataFrame, tokenizer: bytes) -> DataFrame:
                 pa.array([hashlib.sha256(compiled.decode(x).encode()).hexdigest() for x in ids], pa.string())]
 
     return replace_text(docs, {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}, digest,
-                        lambda: encoder(tokenizer).words.forget())
+                        lambda: encoder(tokenizer).forget())
 
 
 def document_encodings(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
