@@ -1,9 +1,7 @@
 """Alignment of the tokens that two tokenizers make of the same text, and how often their ids go together.
 
-Both tokenizers work word by word, so words are aligned once and their results put together. Inside a word the
-character offsets of the first tokenizer and the spans of the second one's messages give the ends of most tokens. A span
-whose length differs from the token's decoded bytes belongs to a part of a character, a byte token or the added
-space; such ends follow from the decoded bytes. Bytes where tokens of both sides end cut the text into groups.
+Both tokenizers work word by word, so words are aligned once and their results put together. The decoded bytes of the
+tokens give the byte at which each one ends. Bytes where tokens of both sides end cut the text into groups.
 
 How many documents hold a pair of ids linked is counted by blocks of documents: a block looks up each of its
 different pairs once, so a pair found in every document costs one row for each block.
@@ -13,11 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -38,10 +34,12 @@ SPACE_SIGN = "▁"
 WIDE_SPACE = re.compile(r"\s\s|^\s|\s$")
 BLOCK_PAIRS = 1 << 20  # pairs of all documents of a block together
 SIDE = 32  # bits for an id of the second tokenizer in a pair
+ID = (1 << SIDE) - 1
+SIZES = (-3, -2, -1)  # stand for tokens of both sides and groups among the pairs of a word; lower than any pair
 
 
 class Alignment(NamedTuple):
-    """Groups of a text or word, as packed integers but for ``groups``."""
+    """Groups of a text, with its pairs of ids as packed integers."""
 
     sizes: bytes  # tokens of both sides, groups and links
     groups: str  # ids in decimal, such as 1,2|3;4|5
@@ -49,9 +47,11 @@ class Alignment(NamedTuple):
     links: bytes  # of each pair
 
 
-def utf8_length(char: str) -> int:
-    code = ord(char)
-    return 1 if code < 0x80 else 2 if code < 0x800 else 3 if code < 0x10000 else 4
+class WordAlignment(NamedTuple):
+    """Groups of a word. ``counts`` holds packed integers by twos: a pair of ids and its links, or SIZES and the sizes."""
+
+    groups: bytes
+    counts: bytes
 
 
 class TokenAligner:
@@ -63,72 +63,77 @@ class TokenAligner:
         self.first.no_truncation()
         self.first.no_padding()
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        self.first_lengths = {i: len(token) for token, i in self.first.get_vocab(False).items()}  # one character for each byte
+        vocabulary = self.first.get_vocab(False)
+        self.first_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.first_lengths[i] = len(token)  # one character for each byte
         pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.bytes = {i for i, _ in pieces if self.second.is_byte(i)}
-        self.second_bytes = {i: bytes([int(piece[3:5], 16)]) if i in self.bytes else piece.replace(SPACE_SIGN, " ").encode() for i, piece in pieces}
+        self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode() for i, piece in pieces]
+        self.second_lengths = np.array(list(map(len, self.second_bytes)))
+        ids = range(max(len(self.first_lengths), len(pieces)))
+        self.written = np.array([[f"{i}{mark}".encode() for i in ids] for mark in ",|;"])
         self.words = WordCache(self.align_words)
 
-    @staticmethod
-    def ends(spans: list[tuple[int, int]], lengths: list[int]) -> list[int]:
-        """The byte at which each token ends: that of its span if the span is as long as the token."""
-        ends, end = [], 0
-        for (start, stop), length in zip(spans, lengths):
-            end = stop if stop - start == length else end + length
-            ends.append(end)
-        return ends
-
-    def align_words(self, words: list[str]) -> Iterator[tuple[str, Alignment | None]]:
+    def align_words(self, words: list[str]) -> Iterator[tuple[str, WordAlignment | None]]:
         """Each word, with a space before it, aligned; None where the pieces of the second side don't spell it.
 
-        Tokens of the first side always do, since its alphabet holds every byte.
+        Tokens of the first side always do, since its alphabet holds every byte. All words are worked on together, as
+        one text.
         """
-        encodings = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
-        messages = self.second.encode(words, return_type="proto", num_threads=1)
-        spell = self.second_bytes.__getitem__
-        for word, encoding, message in zip(words, encodings, messages):
-            text = (" " + word).encode()
-            first, spans, pieces = encoding.ids, encoding.offsets, message.pieces
-            second = [piece.id for piece in pieces]
-            if b"".join(map(spell, second)) != text:
-                yield word, None
-            elif len(text) == len(word) + 1 and self.bytes.isdisjoint(second):
-                yield word, self.group(first, [stop for _, stop in spans], second, [piece.end + 1 for piece in pieces])
-            else:
-                byte_at = [0, *accumulate(map(utf8_length, word), initial=1)]
-                first_ends = self.ends([(byte_at[start], byte_at[stop]) for start, stop in spans], [self.first_lengths[i] for i in first])
-                second_ends = self.ends([(piece.begin + 1, piece.end + 1) for piece in pieces], [len(spell(i)) for i in second])
-                yield word, self.group(first, first_ends, second, second_ends)
+        if not words:
+            return
+        spaced = [" " + word for word in words]
+        second, n_second = self.flat(self.second.encode(words, return_type=int, num_threads=1))
+        second_ends, word_ends = np.cumsum(self.second_lengths[second]), np.cumsum([len(word.encode()) for word in spaced])
+        if not np.array_equal(second_ends[np.cumsum(n_second) - 1], word_ends) or b"".join(map(self.second_bytes.__getitem__, second.tolist())) != "".join(spaced).encode():
+            spelt = [b"".join(map(self.second_bytes.__getitem__, ids)) == word.encode() for ids, word in zip(self.second.encode(words, return_type=int, num_threads=1), spaced)]
+            yield from ((word, None) for word, same in zip(words, spelt) if not same)
+            yield from self.align_words([word for word, same in zip(words, spelt) if same])
+            return
+        first, n_first = self.flat([encoding.ids for encoding in self.first.encode_batch_fast(spaced, add_special_tokens=False)])
+        yield from zip(words, self.group(first, np.cumsum(self.first_lengths[first]), n_first, second, second_ends, n_second, word_ends))
 
     @staticmethod
-    def group(first: list[int], first_ends: list[int], second: list[int], second_ends: list[int]) -> Alignment:
-        """Groups of tokens between the ends that both sides share."""
-        groups, pairs, links, n_links, i, j = [], [], [], 0, 0, 0
-        while i < len(first):
-            a, b, end, other = i, j, first_ends[i], second_ends[j]
-            while end != other:
-                if end < other:
-                    i += 1
-                    end = first_ends[i]
-                else:
-                    j += 1
-                    other = second_ends[j]
-            i, j = i + 1, j + 1
-            if i == a + 1 and j == b + 1:
-                groups.append(f"{first[a]}|{second[b]}")
-                pairs.append(first[a] << SIDE | second[b])
-                links.append(1)
-                n_links += 1
-                continue
-            left, right = first[a:i], second[b:j]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            n_links += len(left) * len(right)
-            counts = Counter(right) if len(right) > 1 else {right[0]: 1}
-            for token, times in Counter(left).items() if len(left) > 1 else ((left[0], 1),):
-                pairs += [token << SIDE | other for other in counts]
-                links += [times * others for others in counts.values()]
-        sizes = array("q", (len(first), len(second), len(groups), n_links)).tobytes()
-        return Alignment(sizes, ";".join(groups), array("q", pairs).tobytes(), array("q", links).tobytes())
+    def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each word has."""
+        sizes = np.array(list(map(len, ids)))
+        return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
+
+    def group(self, first: np.ndarray, first_ends: np.ndarray, n_first: np.ndarray, second: np.ndarray, second_ends: np.ndarray, n_second: np.ndarray,
+              word_ends: np.ndarray) -> Iterator[WordAlignment]:
+        """Groups of each word's tokens between the ends that both sides share."""
+        shared = np.zeros(word_ends[-1] + 1, np.int8)
+        shared[first_ends] += 1
+        shared[second_ends] += 1
+        cuts = np.cumsum(shared == 2)
+        left, right = cuts[first_ends - 1], cuts[second_ends - 1]  # group of each token
+        group_borders = np.concatenate([[0], cuts[word_ends]])
+        n_groups = np.diff(group_borders)
+
+        # Ids in the order of writing. The last one of a side in a group has another mark after it.
+        order = np.argsort(np.concatenate([2 * left, 2 * right + 1]), kind="stable")
+        marks = np.concatenate([np.diff(left, append=-1) != 0, 2 * (np.diff(right, append=-1) != 0)])[order]
+        written = self.written[marks, np.concatenate([first, second])[order]]
+        text = written.tobytes().replace(b"\0", b"")
+        text_borders = np.concatenate([[0], np.cumsum(np.strings.str_len(written))])[np.concatenate([[0], np.cumsum(n_first + n_second)])].tolist()
+
+        # Different ids of each group and how often they occur there; every one of the left side meets every one of the right.
+        left, left_times = np.unique(left << SIDE | first, return_counts=True)
+        right, right_times = np.unique(right << SIDE | second, return_counts=True)
+        right_borders = np.searchsorted(right, np.arange(group_borders[-1] + 1) << SIDE)
+        group = left >> SIDE
+        met = np.diff(right_borders)[group]
+        pair_borders = np.concatenate([[0], np.cumsum(met)])
+        a = np.repeat(np.arange(len(left)), met)
+        b = np.arange(len(a)) + np.repeat(right_borders[group] - pair_borders[:-1], met)
+        pairs = (left[a] & ID) << SIDE | right[b] & ID
+        ends = pair_borders[np.searchsorted(left, group_borders[1:] << SIDE)]
+        sizes = np.stack([n_first, n_second, n_groups]).T.ravel()
+        places = np.repeat(np.concatenate([[0], ends[:-1]]), len(SIZES))
+        counts = np.stack([np.insert(pairs, places, np.tile(SIZES, len(ends))), np.insert(left_times[a] * right_times[b], places, sizes)]).T.tobytes()
+        count_borders = [0, *(16 * (ends + len(SIZES) * np.arange(1, len(ends) + 1))).tolist()]
+        for (start, end), (count_start, count_end) in zip(pairwise(text_borders), pairwise(count_borders)):
+            yield WordAlignment(text[start:end - 1], counts[count_start:count_end])
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -146,11 +151,13 @@ class TokenAligner:
         return [self.join(words) if words and None not in words else nothing for words in found]
 
     @staticmethod
-    def join(words: list[Alignment]) -> Alignment:
-        sizes, groups, pairs, links = zip(*words)
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        links = np.bincount(place, np.frombuffer(b"".join(links), np.int64)).astype(np.int64)
-        return Alignment(np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 4).sum(0).tobytes(), ";".join(groups), pairs.tobytes(), links.tobytes())
+    def join(words: list[WordAlignment]) -> Alignment:
+        groups, counts = zip(*words)
+        pairs, links = np.frombuffer(b"".join(counts), np.int64).reshape(-1, 2).T
+        pairs, place = np.unique(pairs, return_inverse=True)
+        links = np.bincount(place, links).astype(np.int64)
+        sizes, links = links[:len(SIZES)], links[len(SIZES):]
+        return Alignment(np.append(sizes, links.sum()).tobytes(), b";".join(groups).decode(), pairs[len(SIZES):].tobytes(), links.tobytes())
 
 
 @lru_cache(1)
@@ -167,7 +174,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     def align(texts: list[str | None]) -> list[pa.Array]:
         return [pa.array([x.groups for x in aligner(first, second).align(texts)], pa.string())]
 
-    return replace_text(docs, {"groups": T.StringType()}, align)
+    return replace_text(docs, {"groups": T.StringType()}, align, lambda: aligner(first, second).words.forget())
 
 
 BLOCKS = "block string, doc_ids array<long>, sizes binary, digests array<string>, ends binary, places binary, links binary, pairs array<long>, holders array<long>"
@@ -208,6 +215,8 @@ def count_links(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
                     ids, found, size = [], [], 0
         if ids:
             yield block()
+        aligner(first, second).words.forget()  # later jobs of the same process need the memory
+        pa.default_memory_pool().release_unused()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

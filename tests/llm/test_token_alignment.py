@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from gridlens.llm import token_alignment, word_cache
 from gridlens.llm.inputs import tokenizer_file
-from gridlens.llm.token_alignment import TokenAligner, align_documents, count_links, document_alignments
+from gridlens.llm.token_alignment import TokenAligner, align_documents, aligner, count_links, document_alignments
 
 from ..conftest import data_root
 
@@ -84,6 +84,18 @@ def test_counts_over_several_blocks(spark, monkeypatch):
     assert {r.doc_id: r.groups for r in align_documents(docs, *FILES).collect()} == {i: written(groups_of(t)) for i, t in texts.items()}
 
 
+def test_words_are_forgotten_after_each_job(spark):
+    def kept(batches):
+        words = aligner(*FILES).words
+        for batch in batches:
+            yield batch.assign(id=len(words.newer) + len(words.older))
+
+    docs = spark.range(64, numPartitions=8).selectExpr("id as doc_id", "concat('word', id, ' and ', id * 7) as text")
+    for job in (align_documents, count_links):
+        assert job(docs, *FILES).count() == 64
+        assert {r.id for r in spark.range(64, numPartitions=8).mapInPandas(kept, "id long").collect()} == {0}
+
+
 def test_rows_without_tokens(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert sorted(tuple(r)[1:] for r in count_links(docs, *FILES).collect()) == [(0, 0, 0, 0, 0, 0, "")] * 3
