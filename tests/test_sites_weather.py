@@ -1,6 +1,7 @@
 """Site registry, region weights and weather archive queries."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,5 +191,14 @@ def test_zone_weather_is_shuffled_once_after_cleaning(spark, root):
     clean = spark.createDataFrame([], clean.schema)
     weights = spark.createDataFrame([], "zone string, technology string, region_key string, share double, kept boolean")
     plan = W.zone_weather(clean, weights, 3)._jdf.queryExecution().executedPlan().toString()
-    # The other one gathers the weights of the regions.
-    assert plan.count("Exchange hashpartitioning") == 2 and "Exchange hashpartitioning(zone#" in plan and "SortMergeJoin" not in plan
+    # The others gather the weights of the regions and the hourly means of each zone.
+    assert plan.count("Exchange hashpartitioning") == 3 and "Exchange hashpartitioning(zone#" in plan and "SortMergeJoin" not in plan
+
+
+def test_weather_of_one_zone_is_dealt_over_all_tasks(spark):
+    hours = spark.range(400).selectExpr("concat('Z', id % 1) zone", "'r' region", "timestamp_seconds(3600 * (id % 200)) ts", *(f"1D {v}" for v in W.WEATHER_VARIABLES),
+                                        *(f"false {v}_suspicious" for v in W.WIND_VARIABLES))
+    weights = spark.createDataFrame([("Z0", "Wind", "r", 1.0, True)], "zone string, technology string, region_key string, share double, kept boolean")
+    found = W.zone_weather(hours, weights, 4)
+    assert found.count() == 200
+    assert re.search(r"Exchange hashpartitioning\(zone#\d+, ts#\d+, 4\)", found._jdf.queryExecution().executedPlan().toString())
